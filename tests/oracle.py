@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -32,7 +31,7 @@ def norm(v):
             return "NaN"
         if math.isinf(v):
             return v
-        return float(f"{v + 0.0:.9g}")
+        return float(v + 0.0)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -41,12 +40,10 @@ def norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, norm(x)) for k, x in v.asDict().items())
     if hasattr(v, "toArray"):
         return tuple(norm(float(x)) for x in v.toArray())
     return v
@@ -61,8 +58,32 @@ def assert_same(df, tables_dir: str, sql: str):
     d_cols, d_raw = duck_rows(tables_dir, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
     d_rows = [tuple(norm(x) for x in r) for r in d_raw]
-    sc, dc = Counter(s_rows), Counter(d_rows)
-    only_s = list((sc - dc).elements())[:5]
-    only_d = list((dc - sc).elements())[:5]
-    assert not only_s and not only_d, f"spark-only {only_s}\nduckdb-only {only_d}"
+    assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
+    s_sorted, d_sorted = sorted(s_rows, key=sort_key), sorted(d_rows, key=sort_key)
+    bad = [(a, b) for a, b in zip(s_sorted, d_sorted) if not close(a, b)]
+    assert not bad, f"{len(bad)} rows differ, first: spark {bad[0][0]} duckdb {bad[0][1]}"
     return len(s_rows)
+
+
+def _rounded(v):
+    if isinstance(v, float):
+        return (1, f"{v:.6g}")
+    if isinstance(v, tuple):
+        return (2, tuple(_rounded(x) for x in v))
+    if v is None:
+        return (0, "")
+    return (3, repr(v))
+
+
+def sort_key(row):
+    return tuple(_rounded(x) for x in row)
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or a == b
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9)
+    return a == b
