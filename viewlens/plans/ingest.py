@@ -201,7 +201,7 @@ FROM v
 
 
 def load_export_files(
-    files: DataFrame, collection_path: str, quarantine_path: str, loaded_at=None
+    files: DataFrame, collection_path: str, quarantine_path: str, loaded_at=None, mode: str = "append"
 ) -> DataFrame:
     """Append every document of ``files`` to the collection; quarantine unreadable files.
 
@@ -214,9 +214,9 @@ def load_export_files(
     bad = shaped.where(F.col("shape") == "invalid").select(
         "path", "written_at", F.lit("unparseable").alias("reason"), "body"
     )
-    bad.write.mode("append").parquet(quarantine_path)
+    bad.write.mode(mode).parquet(quarantine_path)
     rows = collection_rows(export_documents(files), stamp)
-    rows.write.mode("append").parquet(collection_path)
+    rows.write.mode(mode).parquet(collection_path)
     return rows
 
 
@@ -229,6 +229,11 @@ def load_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = fresh_path(spark, "loads")
     files = read_doc_files(spark, tables_dir)
     load_export_files(files, f"{target}/collection", f"{target}/quarantine")
+    return load_report(files)
+
+
+def load_report(files: DataFrame) -> DataFrame:
+    """Per document of ``files``: where it came from, its ids, raw view count and fetch time."""
     docs = export_documents(files)
     return docs.select(
         "source_file",
