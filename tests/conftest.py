@@ -19,7 +19,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("viewlens.workspace", os.path.join(scratch, "workspace"))
+        .config("spark.viewlens.workspace", os.path.join(scratch, "workspace"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

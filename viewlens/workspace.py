@@ -1,7 +1,7 @@
 """Where jobs keep what they write: run tables, models, quarantine and stream output.
 
 Everything goes under one shared folder.  It is taken from the session setting
-``viewlens.workspace`` when present, else from the folder the cluster names in
+``spark.viewlens.workspace`` when present, else from the folder the cluster names in
 ``spark.checkpoint.dir``.  Only a local-mode session with neither setting gets a
 folder of its own, because on one machine a local folder is shared by all tasks.
 """
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORKSPACE_CONF = "viewlens.workspace"
+WORKSPACE_CONF = "spark.viewlens.workspace"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
