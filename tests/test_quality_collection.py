@@ -19,6 +19,7 @@ CASES = [
     (co.dedupe_collection, co.DEDUPE_COLLECTION_SQL),
     (co.upsert_latest_videos, co.UPSERT_LATEST_VIDEOS_SQL),
     (co.view_growth, co.VIEW_GROWTH_SQL),
+    (co.channel_growth_rate, co.CHANNEL_GROWTH_RATE_SQL),
     (co.shared_thumbnail_urls, co.SHARED_THUMBNAIL_URLS_SQL),
 ]
 
