@@ -1,13 +1,14 @@
-"""Connected components by iterative minimum-label propagation.
-
-Edges connect nodes of any kind; only some nodes ("members") carry a label of
-their own, and the component label is the smallest member label reachable.
-Each round sends every node's label across its edges and keeps the minimum,
-as one join and one aggregation; rounds repeat until no label changes, so the
-number of rounds is the graph's diameter.  Shared things (a URL, an image
-digest) are nodes of their own rather than all pairs of the videos that share
-them, so a URL used by a million videos adds a million edges, not a trillion.
-Labels are checkpointed every round to keep the plan small.
+"""Connected components by alternating large-star and small-star steps.
+
+Each step replaces a node's links by links to its smallest neighbour: first for the
+neighbours above the node, then for those below.  Chains fold up as they go, so the
+number of rounds grows with the logarithm of a component's size, not with its
+diameter, and it is not capped: rounds go on until the links stop changing.  Every
+step is a grouped minimum (partially aggregated before the shuffle) and a join, so
+no node's neighbours ever have to fit into one task.
+
+Each round's links are written to the workspace, which keeps the plan short and
+survives lost executors.  The files of a round are removed once the next is written.
 """
 
 from __future__ import annotations
@@ -15,28 +16,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlens.workspace import fresh_path, remove_path
+
+
+def _least(links: DataFrame, node: str, other: str) -> DataFrame:
+    """Links with ``least``: the smallest neighbour of ``node``, or the node itself if smaller."""
+    least = links.groupBy(node).agg(F.min(other).alias("least")).withColumn("least", F.least("least", node))
+    return links.join(least, node)
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node`` and ``label``, its component's smallest node, for every node that an edge touches.
+
+    ``edges`` has columns ``src`` and ``dst`` of one type; direction and repeats do
+    not matter, and edges with a null end or equal ends are ignored.
+    """
+    spark = edges.sparkSession
+    folder = fresh_path(spark, "components")
+
+    def stored(links: DataFrame, step: int) -> tuple[DataFrame, tuple]:
+        links.where(F.col("high") != F.col("low")).distinct().write.parquet(f"{folder}/{step}")
+        links = spark.read.parquet(f"{folder}/{step}")
+        return links, tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+
+    links, state = stored(edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+                          .where(F.col("src").isNotNull() & F.col("dst").isNotNull()), 0)
+    step, before = 0, None
+    while state != before:
+        both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
+            links.select(F.col("low").alias("node"), F.col("high").alias("other"))
+        )
+        large = (
+            _least(both, "node", "other")
+            .where(F.col("other") > F.col("node"))
+            .select(F.col("other").alias("high"), F.col("least").alias("low"))
+            .distinct()
+        )
+        small = _least(large, "high", "low").select(
+            F.explode(F.array(F.struct(F.col("low").alias("high"), F.col("least").alias("low")), F.struct("high", F.col("least").alias("low")))).alias("e")
+        ).select("e.*")
+        before, step = state, step + 1
+        links, state = stored(small, step)
+        remove_path(spark, f"{folder}/{step - 1}")
+    roots = links.select(F.col("low").alias("node"), F.col("low").alias("label")).distinct()
+    return links.select(F.col("high").alias("node"), F.col("low").alias("label")).unionByName(roots)
+
 
 def connected_components(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """Component label of every node reachable from a member.
+    """The smallest member label in reach of every node.
 
-    ``edges`` has string columns ``src`` and ``dst`` (undirected);
-    ``members`` has ``node`` and ``label``.  Returns ``node``, ``label`` for
-    all nodes that are members or touch an edge and have a member in reach.
+    ``members`` has ``node`` and ``label``; only some nodes need to be members, so
+    that a shared thing can be a node of its own instead of all pairs of its users.
+    Returns ``node`` and ``label`` for nodes that have a member in reach.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    nodes = both.select(F.col("src").alias("node")).distinct()
-    labels = nodes.join(members, "node", "full").select("node", "label").checkpoint()
-    while True:
-        sent = both.join(labels.where(F.col("label").isNotNull()), both.src == labels.node).groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("label").alias("incoming"))
-        merged = labels.join(sent, "node", "left").select(
-            "node",
-            F.least("label", "incoming").alias("label"),
-            (F.col("incoming").isNotNull() & (F.col("label").isNull() | (F.col("incoming") < F.col("label"))))
-            .alias("changed"),
-        ).checkpoint()
-        if merged.where("changed").isEmpty():
-            return merged.where(F.col("label").isNotNull()).select("node", "label")
-        labels = merged.select("node", "label")
+    rooted = component_labels(edges).select("node", F.col("label").alias("root"))
+    known = rooted.join(members, "node", "full").withColumn("root", F.coalesce("root", "node"))
+    least = known.groupBy("root").agg(F.min("label").alias("label")).where(F.col("label").isNotNull())
+    return known.select("node", "root").join(least, "root").select("node", "label")

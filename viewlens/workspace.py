@@ -50,3 +50,9 @@ def workspace_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder path under the workspace for one run of a job."""
     return workspace_path(spark, *parts, uuid.uuid4().hex)
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the calling job wrote itself, in whatever file system it is."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
