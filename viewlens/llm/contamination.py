@@ -25,12 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.llm import text as tx
+from viewlens.llm.filters import bit_table, may_contain
 from viewlens.sources.tables import read_table
 from viewlens.workspace import fresh_path
 
 WINDOW = 10
 GRAM = 5
-FILTER_BITS = 24
 
 _MARKS = "array<struct<hash: bigint, position: bigint, size: int, context: binary>>"
 _MARK_TYPE = pa.struct(
@@ -74,10 +74,8 @@ def _marks(
             key = grams[keep] ^ tx.mix(np.array([2 * size + whole], np.uint64))
             at = starts[keep]
             if bits is not None:
-                table = np.frombuffer(bits, np.uint8)
-                slot = key & np.uint64((1 << FILTER_BITS) - 1)
-                known = (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
-                key, at = key[known == 1], at[known == 1]
+                known = may_contain(bits, key)
+                key, at = key[known], at[known]
             width = 0 if whole else 8 * (2 * window - GRAM)
             context = b"" if whole else _context(hashes, words, at, window - GRAM, int(short is None)).tobytes()
             found.append((at, key, np.full(len(at), size, np.int32), np.full(len(at), width), context))
@@ -111,21 +109,6 @@ def _scan(rows: DataFrame, key: str, window: int, short: list[int] | None, bits:
     return rows.mapInArrow(scan, f"{kept}, n_words bigint, marks {_MARKS}")
 
 
-def _bit_table(hashes: DataFrame) -> bytes:
-    """``2 ** FILTER_BITS`` bits with those of the given hashes set; at most 512 rows reach the driver."""
-    slot = F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1) + 1  # Spark's bitmaps count from 1
-    rows = (
-        hashes.groupBy(F.bitmap_bucket_number(slot).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-        .collect()
-    )
-    table = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for row in rows:
-        first = (row.part - 1) * len(row.bits)
-        table[first : first + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return table.tobytes()
-
-
 def _extend(window: int):
     """Turns joined runs into matched spans of document words, dropping those below the window."""
     reach = window - GRAM
@@ -175,7 +158,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
         for r in item_rows.where(F.col("n_words").between(1, window - 1)).select("n_words").distinct().collect()
     ]
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    _scan(numbered, "row", window, short, _bit_table(item_marks)).write.parquet(doc_path)
+    _scan(numbered, "row", window, short, bit_table(item_marks, "hash")).write.parquet(doc_path)
     scanned = spark.read.parquet(doc_path)
     hits = (
         scanned.select("row", F.explode("marks").alias("m"))
