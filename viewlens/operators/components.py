@@ -3,7 +3,7 @@
 Each step replaces a node's links by links to its smallest neighbour: first for the
 neighbours above the node, then for those below.  Chains fold up as they go, so the
 number of rounds grows with the logarithm of a component's size, not with its
-diameter, and it is not capped: rounds go on until the links stop changing.  Every
+diameter, and it is not capped: rounds go on until all components are stars.  Every
 step is a grouped minimum (partially aggregated before the shuffle) and a join, so
 no node's neighbours ever have to fit into one task.
 
@@ -25,6 +25,15 @@ def _least(links: DataFrame, node: str, other: str) -> DataFrame:
     return links.join(least, node)
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has one link down, to a node that has none."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("down")).unionByName(
+        links.select(F.col("low").alias("node"), F.lit(0).alias("down"))
+    )
+    down, up = F.sum("down"), F.sum(1 - F.col("down"))
+    return ends.groupBy("node").agg(down.alias("down"), up.alias("up")).where("down > 1 or (down = 1 and up > 0)").isEmpty()
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """``node`` and ``label``, its component's smallest node, for every node that an edge touches.
 
@@ -34,15 +43,14 @@ def component_labels(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     folder = fresh_path(spark, "components")
 
-    def stored(links: DataFrame, step: int) -> tuple[DataFrame, tuple]:
+    def stored(links: DataFrame, step: int) -> DataFrame:
         links.where(F.col("high") != F.col("low")).distinct().write.parquet(f"{folder}/{step}")
-        links = spark.read.parquet(f"{folder}/{step}")
-        return links, tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+        return spark.read.parquet(f"{folder}/{step}")
 
-    links, state = stored(edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
-                          .where(F.col("src").isNotNull() & F.col("dst").isNotNull()), 0)
-    step, before = 0, None
-    while state != before:
+    links = stored(edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+                   .where(F.col("src").isNotNull() & F.col("dst").isNotNull()), 0)
+    step = 0
+    while not _all_stars(links):
         both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
             links.select(F.col("low").alias("node"), F.col("high").alias("other"))
         )
@@ -55,8 +63,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
         small = _least(large, "high", "low").select(
             F.explode(F.array(F.struct(F.col("low").alias("high"), F.col("least").alias("low")), F.struct("high", F.col("least").alias("low")))).alias("e")
         ).select("e.*")
-        before, step = state, step + 1
-        links, state = stored(small, step)
+        step += 1
+        links = stored(small, step)
         remove_path(spark, f"{folder}/{step - 1}")
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("label")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("label")).unionByName(roots)
