@@ -62,7 +62,7 @@ class Words(NamedTuple):
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[Slice]:
     """Cuts batches into runs of whole texts of about ``limit`` bytes; a null text is an empty one."""
     for batch in batches:
-        text = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
+        text = pc.fill_null(batch.column(column).cast(pa.large_binary()), b"")
         buffers = text.buffers()
         offsets = np.frombuffer(buffers[1], np.int64)[text.offset : text.offset + len(text) + 1]
         data = np.frombuffer(buffers[2] or b"", np.uint8)
@@ -77,6 +77,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             first = last
 
 
+def binary_array(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary value for each run of items between two bounds, holding their raw bytes."""
+    offsets = pa.py_buffer((bounds * items.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(items))])
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
     """Maximal runs of word bytes; a run never crosses from one text to the next."""
     inside = word_bytes[data]
