@@ -253,12 +253,13 @@ def link_documents(docs: DataFrame, heavy_in_task: int = HEAVY_IN_TASK) -> DataF
     )
     late = stored(_compare(texts, stored(sized(open_pairs), "open")), "late")
 
-    ids = sets.select("id", "doc_id")
-    links = tied.unionByName(late).join(ids.toDF("a", "src"), "a").join(ids.toDF("b", "dst"), "b").select("src", "dst")
-    found = component_labels(links)
-    least = ids.join(found.toDF("doc_id", "label"), "doc_id", "left").select("id", F.coalesce("label", "doc_id").alias("label"))
+    if not late.isEmpty():
+        label = component_labels(label.toDF("src", "dst").unionByName(late.toDF("src", "dst")))
+    grouped = sets.join(label.toDF("id", "label"), "id", "left").select("id", "doc_id", F.coalesce("label", "id").alias("label"))
+    first = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    least = grouped.join(first, "label").select("id", "component_id")
     return rows.join(least, "id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("label", "doc_id").alias("component_id")
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
