@@ -8,7 +8,7 @@ import numpy as np
 import tiktoken
 
 from tests.llm.test_pieces import PATTERN
-from viewlens.llm.bpe import RANKS, document_tokens, read_ranks
+from viewlens.llm.bpe import RANKS, decode_documents, document_tokens, encode_documents, read_ranks
 from viewlens.llm.vocabulary import read_vocabulary
 
 
@@ -31,3 +31,10 @@ def test_same_as_the_library(spark, tmp_path):
         ids = library.encode_ordinary(text or "")
         sha = hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert got[i] == (len(ids), sha, hashlib.sha256((text or "").encode()).hexdigest()), repr(text)[:80]
+
+
+def test_decoding_alone(spark):
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(odd_texts())], "doc_id long, text string, decoded int")
+    ranks = read_vocabulary(RANKS)
+    decoded = decode_documents(encode_documents(docs, ranks), ranks).collect()
+    assert {r.doc_id: r.decoded.decode() for r in decoded} == {i: t or "" for i, t in enumerate(odd_texts())}

@@ -28,6 +28,8 @@ from viewlens.llm.vocabulary import read_vocabulary
 from viewlens.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+#: What a task holds at a time: bytes of text, pieces in one query, pieces remembered.
+SLICE_BYTES, PIECES, REMEMBERED = 1 << 20, 20_000, 200_000
 
 #: ``start`` has a row for each byte of each piece: its token, and the token to its right (-1: none).
 ENCODE_SQL = """
@@ -76,13 +78,13 @@ class Codec:
             if t[:i] in ranks and t[i:] in ranks
         ]
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "160MB"})
         merges = pa.table({"pair": pa.array([p for p, _ in pairs], pa.int64()), "rank": pa.array([r for _, r in pairs], pa.int64())})
         vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": [t.decode("latin-1") for t in ranks]})
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
             self._db.register("given", table)
             self._db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
-        self._pieces = PieceEncoder(self.encode_pieces)
+        self._pieces = PieceEncoder(self.encode_pieces, REMEMBERED)
 
     def _query(self, sql: str, name: str, table: pa.Table) -> pa.Table:
         self._db.register(name, table)
@@ -93,8 +95,9 @@ class Codec:
     def encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
         """The ids of each piece."""
         out = [np.array([self.ranks[p]]) if p in self.ranks else None for p in pieces]
-        open_ones = [i for i, ids in enumerate(out) if ids is None]
-        if open_ones:
+        unknown = [i for i, ids in enumerate(out) if ids is None]
+        for first_piece in range(0, len(unknown), PIECES):
+            open_ones = unknown[first_piece : first_piece + PIECES]
             size = np.array([len(pieces[i]) for i in open_ones])
             ids = self._bytes[np.frombuffer(b"".join(pieces[i] for i in open_ones), np.uint8)]
             first = np.cumsum(size) - size
@@ -143,7 +146,7 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
-        for part in tx.slices(batches):
+        for part in tx.slices(batches, limit=SLICE_BYTES):
             ids, bounds = codec.encode(part.data, part.offsets)
             yield pa.RecordBatch.from_arrays([part.rows.column("doc_id"), tx.binary_array(ids, bounds)], ["doc_id", "ids"])
 
@@ -156,7 +159,7 @@ def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
-        for part in tx.slices(batches, "ids"):
+        for part in tx.slices(batches, "ids", SLICE_BYTES):
             decoded = codec.decode(part.data.view(np.uint32), part.offsets // 4)
             yield part.rows.append_column("decoded", pa.array(decoded, pa.binary()))
 
@@ -164,11 +167,30 @@ def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids binary, decoded binary")
 
 
+def round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded``: encodes each text and decodes its ids again in the same task.
+
+    One task then needs one Python worker and one small database, not two.
+    """
+
+    def both(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(ranks)
+        for part in tx.slices(batches, limit=SLICE_BYTES):
+            ids, bounds = codec.encode(part.data, part.offsets)
+            decoded = codec.decode(ids, bounds)
+            yield pa.RecordBatch.from_arrays(
+                [part.rows.column("doc_id"), tx.binary_array(ids, bounds), pa.array(decoded, pa.binary())],
+                ["doc_id", "ids", "decoded"],
+            )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(both, f"doc_id {kind}, ids binary, decoded binary")
+
+
 def document_tokens(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Encodes every document and decodes its ids again: how many there are, and digests of ids and bytes."""
     ranks = read_vocabulary(RANKS, folder)
-    encoded = encode_documents(read_table(spark, tables_dir, "documents"), ranks)
-    return decode_documents(encoded, ranks).select(
+    return round_trip(read_table(spark, tables_dir, "documents"), ranks).select(
         "doc_id",
         (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -13,6 +13,7 @@ are all kept, ordered by text; a null ``doc_id`` comes first.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -47,6 +48,8 @@ def _encoder(vocabulary: bytes) -> tuple[PieceEncoder, int]:
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
+
     def encode(pieces: list[bytes]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
 
