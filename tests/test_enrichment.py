@@ -1,12 +1,15 @@
 import pytest
 
 from tests.oracle import assert_same
-from viewlens.operators.enrich import annotate_images
+from viewlens.operators.enrich import annotate_images, url_outcomes
 from viewlens.plans import enrichment as en
+from viewlens.sources.tables import read_annotations, read_api_pages, read_thumbnails, read_video_docs
 
 CASES = [
     (en.enrich_thumbnails, en.ENRICH_THUMBNAILS_SQL),
     (en.resume_enrichment, en.RESUME_ENRICHMENT_SQL),
+    (en.refresh_analysis, en.REFRESH_ANALYSIS_SQL),
+    (en.pages_to_features, en.PAGES_TO_FEATURES_SQL),
 ]
 
 
@@ -46,14 +49,68 @@ def test_annotator_errors_are_kept(spark):
     assert got["u2"].error.startswith("RuntimeError") and got["u2"].label_annotations is None
 
 
+def labelling_annotator():
+    """Stands in for a vision service: invented labels, an error for one image in seven."""
+
+    def annotate(url, content):
+        if len(content) % 7 == 0:
+            raise RuntimeError("service refused")
+        return {"label_annotations": [{"description": f"Label {len(content)}", "score": 0.9}]}
+
+    return annotate
+
+
 def test_enrichment_writes_failed_items_with_reasons(spark, odd, tmp_path):
-    from viewlens.sources.tables import read_annotations, read_api_pages, read_thumbnails
     out = str(tmp_path / "run")
-    enriched = en.run_enrichment(read_api_pages(spark, odd), read_thumbnails(spark, odd), read_annotations(spark, odd), out)
+    outcomes = url_outcomes(read_thumbnails(spark, odd), read_annotations(spark, odd))
+    enriched = en.run_enrichment(read_api_pages(spark, odd), outcomes, out)
     failed = spark.read.parquet(f"{out}/failed")
     reasons = {r.reason for r in failed.select("reason").distinct().collect()}
-    assert reasons <= {"no_snippet", "no_high_url", "no_fetch", "no_response"}
+    assert reasons <= {"no_snippet", "no_high_url", "no_fetch", "no_response"} and "no_fetch" in reasons
     items = en.page_item_rows(read_api_pages(spark, odd)).count()
     assert enriched.count() + failed.count() == items
-    docs = spark.read.json(f"{out}/documents")
-    assert docs.count() == enriched.count()
+    assert spark.read.json(f"{out}/documents").count() == enriched.count()
+
+
+def test_annotator_output_feeds_enrichment(spark, odd, tmp_path):
+    """Responses are made for this test; items get the labels of their own image."""
+    images = en.images_to_annotate(read_thumbnails(spark, odd))
+    annotate_images(images, labelling_annotator).write.parquet(str(tmp_path / "responses"))
+    responses = spark.read.parquet(str(tmp_path / "responses"))
+    assert responses.select("response_id").distinct().count() == responses.count()
+    outcomes = url_outcomes(read_thumbnails(spark, odd), responses)
+    labels = {r.url: r.analysis and r.analysis.labels for r in outcomes.collect()}
+    sizes = {r.url: len(r.content) for r in images.collect()}
+    assert labels == {u: None if n % 7 == 0 else [f"Label {n}"] for u, n in sizes.items()}
+
+
+def test_restart_annotates_only_what_is_unfinished(spark, odd, tmp_path):
+    items, fetches = en.page_item_rows(read_api_pages(spark, odd)), read_thumbnails(spark, odd)
+    responses, path = read_annotations(spark, odd), str(tmp_path / "responses")
+    pending = en.unfinished_urls(items, fetches, responses)
+    wanted = {r.url for r in pending.where("need = 'annotate'").collect()}
+    new = en.finish_annotations(pending, fetches, path, labelling_annotator)
+    assert {r.url for r in new.collect()} == wanted and wanted
+    again = en.unfinished_urls(items, fetches, responses.unionByName(new, allowMissingColumns=True))
+    failed = {r.url for r in new.where("error is not null").collect()}
+    assert {r.url for r in again.where("need = 'annotate'").collect()} == failed
+
+
+def test_second_refresh_changes_nothing(spark, odd):
+    once = en.refreshed_documents(read_video_docs(spark, odd), read_annotations(spark, odd)).drop("change")
+    assert en.refreshed_documents(once, read_annotations(spark, odd)).where("change <> 'none'").isEmpty()
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_image_bytes_are_never_sorted_or_aggregated(spark, odd):
+    plan = plan_of(en.images_to_annotate(read_thumbnails(spark, odd)))
+    heavy = [line for line in plan.splitlines() if "Sort " in line or "Aggregate(" in line]
+    assert heavy and not any("content#" in line for line in heavy)
+
+
+def test_enrichment_reads_thumbnails_once(spark, odd):
+    outcomes = url_outcomes(read_thumbnails(spark, odd), read_annotations(spark, odd))
+    assert plan_of(en.enrich_items(en.page_item_rows(read_api_pages(spark, odd)), outcomes)).count("thumbnails.parquet") == 1

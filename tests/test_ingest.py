@@ -1,7 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
-from tests.oracle import assert_same, duck_rows
+from tests.oracle import assert_same
 from viewlens.plans import ingest as ig
+from viewlens.sources.exports import document_count, export_documents, file_shape, read_json_folder
+from viewlens.sources.pages import page_problem
+from viewlens.sources.tables import read_doc_files, read_video_docs
 
 CASES = [
     (ig.page_items, ig.PAGE_ITEMS_SQL),
@@ -12,6 +16,7 @@ CASES = [
     (ig.parse_labels_json, ig.PARSE_LABELS_JSON_SQL),
     (ig.load_documents, ig.LOAD_DOCUMENTS_SQL),
     (ig.resume_document_load, ig.RESUME_DOCUMENT_LOAD_SQL),
+    (ig.grow_collection, ig.GROW_COLLECTION_SQL),
     (ig.scan_collection, ig.SCAN_COLLECTION_SQL),
     (ig.thumbnail_urls, ig.THUMBNAIL_URLS_SQL),
     (ig.export_collection_json, ig.EXPORT_COLLECTION_JSON_SQL),
@@ -23,3 +28,86 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same(job(spark, tables), tables, sql)
+
+
+BODIES = {
+    "two values": ('{"id": "a"} {"id": "b"}', "invalid", 0),
+    "two lines": ('{"id": "a"}\n{"id": "b"}', "invalid", 0),
+    "text behind": ('{"items": []} xyz', "invalid", 0),
+    "surplus bracket": ('{"id": "a"}]', "invalid", 0),
+    "closed early": ("1],[2", "invalid", 0),
+    "truncated": ('[{"id": "a"}, {"id"', "invalid", 0),
+    "blank": (" \n", "invalid", 0),
+    "number": ("12", "invalid", 0),
+    "repeated name": ('{"id": "a", "id": "b"}', "object", 1),
+    "padded array": (' \t\n[{"id": "a"}, {"id": "b"}] \n', "array", 2),
+    "empty array": ("[]", "array", 0),
+    "null": (None, "invalid", 0),
+}
+
+
+def test_file_bodies_are_one_json_value(spark):
+    rows = spark.createDataFrame([(k, v[0]) for k, v in BODIES.items()], "name string, body string")
+    got = {r.name: (r.shape, r.n) for r in rows.select("name", file_shape(F.col("body")).alias("shape"), document_count(F.col("body")).alias("n")).collect()}
+    assert got == {k: v[1:] for k, v in BODIES.items()}
+
+
+def test_page_problems(spark):
+    pages = {
+        '{"items": []} xyz': "invalid_json", '{"items": [], "etag": 1, "etag": 2}': "empty_items", '{"items": [{"id": "a"}], "etag": 1, "etag": 2}': None,
+        '[{"items": [1]}]': "no_items", '{"items": {"a": 1}}': "no_items", '{"items": "[]"}': "no_items", '{"items": null}': "no_items", "{}": "no_items", "": "invalid_json",
+    }
+    rows = spark.createDataFrame([(b,) for b in pages], "body string").select("body", page_problem(F.col("body")).alias("p"))
+    assert {r.body: r.p for r in rows.collect()} == pages
+
+
+def test_a_file_above_128_mib_loads_every_document(spark):
+    """The body is made inside Spark from one invented document."""
+    doc = '{"id": "v", "statistics": {"viewCount": 1}, "snippet": {"description": "' + "x" * 9000 + '"}}'
+    body = F.concat(F.lit("["), F.repeat(F.lit(doc + ","), 15000), F.lit(doc + "]"))
+    files = spark.range(1).select(F.lit("big").alias("path"), F.current_timestamp().alias("written_at"), body.alias("body"))
+    assert files.select(F.length("body") > 128 * 2**20).first()[0]
+    assert export_documents(files).count() == 15001
+
+
+def test_exported_collection_loads_back(spark, odd, tmp_path):
+    docs = read_video_docs(spark, odd)
+    ig.write_collection_json(docs, str(tmp_path / "json"))
+    collection = ig.Collection(spark, str(tmp_path / "collection"))
+    ig.load_json_folder(str(tmp_path / "json"), collection)
+    columns = ["_id", "id", "snippet", "statistics", "analysis", "fetched_at"]
+    loaded = collection.documents.select(columns)
+    assert loaded.count() == docs.count() and loaded.exceptAll(docs.select(columns)).isEmpty()
+
+
+def test_folder_with_every_layout(spark, tmp_path):
+    files = {"array.json": '[{"id": "a"},\n {"id": "b"}]', "object.json": '{\n"id": "c"\n}', "lines.json": '{"id": "d"}\n\n{"id": "e", "fetched_at": "2026-01-02T03:04:05.123456Z"}\n',
+             "mixed.json": '{"id": "f"}\nbroken {\n', "empty.json": " \n", "deep/one.json": '[{"id": "g"}]'}
+    (tmp_path / "in" / "deep").mkdir(parents=True)
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_text(text)
+    documents, rejected = read_json_folder(spark, str(tmp_path / "in"))
+    assert sorted(r.id for r in documents.select("doc.id").collect()) == list("abcdefg")
+    assert sorted((r.source_file.rsplit("/", 1)[1], r.reason) for r in rejected.collect()) == [("empty.json", "empty"), ("mixed.json", "unparseable")]
+
+
+def test_loads_add_up_with_unique_ids(spark, odd, tmp_path):
+    files = read_doc_files(spark, odd)
+    collection = ig.Collection(spark, str(tmp_path / "c"))
+    one = ig.load_export_files(files, collection).count()
+    first = {r["_id"] for r in collection.documents.select("_id").collect()}
+    ig.load_export_files(files, collection, load_id="again")
+    ig.load_export_files(files, collection, load_id="again")  # a load repeated after a stop
+    ids = [r["_id"] for r in collection.documents.select("_id").collect()]
+    assert len(ids) == len(set(ids)) == 2 * one and first < set(ids)
+
+
+def test_nothing_is_pending_after_resuming(spark, odd, tmp_path):
+    """With an empty array among the files, which gives neither documents nor an error."""
+    empty = spark.createDataFrame([("empty", None, "[]")], "path string, written_at timestamp, body string")
+    files = read_doc_files(spark, odd).unionByName(empty)
+    collection = ig.Collection(spark, str(tmp_path / "c"))
+    collection.start_with(read_video_docs(spark, odd))
+    assert "empty" in {r.path for r in ig.resume_load(files, collection).collect()}
+    before = collection.documents.count()
+    assert ig.resume_load(files, collection).count() == 0 and collection.documents.count() == before

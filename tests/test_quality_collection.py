@@ -1,9 +1,12 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from viewlens.plans import collection as co, quality as qa
 from viewlens.sources.tables import read_video_docs
+from viewlens.workspace import fresh_path
 
 CASES = [
     (qa.null_mask, qa.NULL_MASK_SQL),
@@ -37,15 +40,35 @@ def _rows(df):
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_merge_in_batches_equals_one_merge(spark, request, which):
+    """Batches cut by a hash, so documents of one video with equal load times are torn apart."""
     docs = read_video_docs(spark, request.getfixturevalue(which))
-    whole = co.merge_latest(None, docs)
-    cut = docs.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
-    early, late = docs.where(F.col("loaded_at") <= F.lit(cut)), docs.where(F.col("loaded_at") > F.lit(cut))
-    step = co.merge_latest(co.merge_latest(None, early), late)
-    again = co.merge_latest(step, late)
-    cols = list(co.CURATED_COLUMNS)
-    assert _rows(step.select(cols)) == _rows(whole.select(cols))
-    assert _rows(again.select(cols)) == _rows(whole.select(cols))
+    whole = _rows(co.merge_latest(None, docs, docs))
+    half = F.pmod(F.xxhash64("_id"), F.lit(2))
+    early, late = docs.where(half == 0), docs.where(half == 1)
+    step = co.merge_latest(co.merge_latest(None, early, early), docs, late)
+    assert _rows(step) == whole
+    assert _rows(co.merge_latest(step, docs, late)) == whole
+
+
+def test_equal_load_times_are_merged(spark):
+    schema = "_id string, id string, snippet struct<channelId: string, title: string>, statistics struct<viewCount: string, likeCount: string, commentCount: string>, fetched_at timestamp, loaded_at timestamp"
+    now = dt.datetime(2026, 1, 1)
+    a, b = (spark.createDataFrame([(i, "v", None, None, now, now)], schema) for i in "ab")
+    merged = co.merge_latest(co.merge_latest(None, a, a), a.unionByName(b), b).collect()
+    assert [(r.doc_id, r.n_documents) for r in merged] == [("b", 2)]
+
+
+def test_upsert_keeps_one_standing_table(spark, odd):
+    first = _rows(co.upsert_latest_videos(spark, odd))
+    assert _rows(co.upsert_latest_videos(spark, odd)) == first
+
+
+def test_failing_documents_are_quarantined_whole(spark, odd, monkeypatch):
+    paths = []
+    monkeypatch.setattr(qa, "fresh_path", lambda s, *parts: paths.append(fresh_path(s, *parts)) or paths[-1])
+    reported = {r["_id"] for r in qa.validate_documents(spark, odd).collect()}
+    stored = spark.read.parquet(paths[0])
+    assert {r["_id"] for r in stored.collect()} == reported and {"snippet", "statistics", "reasons"} <= set(stored.columns)
 
 
 def test_dedupe_is_idempotent(spark, odd):

@@ -37,7 +37,7 @@ def test_encoded_lists_parse_back(spark, odd):
         assert (json.loads(e.analysis_labels) if e.analysis_labels else None) == r["labels"]
         colors = json.loads(e.analysis_dominant_colors) if e.analysis_dominant_colors else None
         want = None if r["dominant_colors"] is None else [
-            None if c is None else {k: c[k] for k in ("red", "green", "blue") if c[k] is not None}
+            None if c is None else {k: c[k] for k in ("red", "green", "blue")}
             for c in r["dominant_colors"]
         ]
         assert colors == want

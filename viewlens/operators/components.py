@@ -13,11 +13,15 @@ survives lost executors.  The files of a round are removed once the next is writ
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.workspace import fresh_path, remove_path
 
+log = logging.getLogger(__name__)
+
 
 def _least(links: DataFrame, node: str, other: str) -> DataFrame:
     """Links with ``least``: the smallest neighbour of ``node``, or the node itself if smaller."""
@@ -66,6 +70,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         step += 1
         links = stored(small, step)
         remove_path(spark, f"{folder}/{step - 1}")
+    log.info("connected components: %d rounds", step)
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("label")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("label")).unionByName(roots)
 

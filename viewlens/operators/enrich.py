@@ -1,9 +1,8 @@
 """Enriching page items with thumbnail fetches and annotator responses.
 
-``enrich_items`` joins items to one analysis record per URL.  The per-URL side
-is built first (newest successful response of URLs with a successful fetch),
-so the join sees at most one row per URL; a URL shared by very many items is
-a skewed key on the item side only, which adaptive execution splits.
+``url_outcomes`` has one small row for each URL with a successful fetch: its analysis, or
+none while no response succeeded.  ``enrich_items`` joins items to it once, which
+gives either the analysis or the reason why there is none.
 
 ``annotate_images`` sends images to a pluggable annotator.  The annotator is
 built once per partition and fed Arrow batches; every call gives one response
@@ -34,37 +33,33 @@ RESPONSE_STRUCT_DDL = (
 )
 
 
-def analysis_per_url(fetches: DataFrame, responses: DataFrame) -> DataFrame:
-    """One analysis record per URL that has a successful fetch and a successful response."""
+def url_outcomes(fetches: DataFrame, responses: DataFrame) -> DataFrame:
+    """``url`` and ``analysis`` for every URL with a successful fetch; the analysis is null without a response."""
     fetched = fetches.where(F.col("content").isNotNull()).select("url").distinct()
     chosen = latest_successful_response(
         responses,
         payload=["label_annotations", "text_annotations", "face_annotations", "image_properties_annotation"],
-    ).join(fetched, on="url", how="left_semi")
-    return chosen.select("url", analysis_record(chosen).alias("analysis"))
+    )
+    return fetched.join(chosen.select("url", analysis_record(chosen).alias("analysis")), "url", "left")
 
 
-def enrich_items(items: DataFrame, fetches: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(enriched items with ``analysis``, failed items with ``reason``).
+def enrich_items(items: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``items`` with ``thumbnail_url``, ``analysis`` and, where there is no analysis, the ``reason``.
 
     ``items`` has ``page_id``, ``item_index`` and the parsed ``item``.  Reasons:
     ``no_snippet``/``no_high_url`` (no usable URL), ``no_fetch`` (no successful
-    fetch), ``no_response`` (fetched but no successful response).
+    fetch), ``no_response`` (fetched but no successful response).  Items without a URL
+    stay out of the join, where they would all have one key.
     """
-    url = F.col("item.snippet.thumbnails.high.url")
-    keyed = items.select("*", url.alias("thumbnail_url"))
-    per_url = analysis_per_url(fetches, responses).withColumnRenamed("url", "thumbnail_url")
-    enriched = keyed.join(per_url, on="thumbnail_url", how="inner")
-    fetched = fetches.where(F.col("content").isNotNull()).select(
-        F.col("url").alias("thumbnail_url")).distinct().withColumn("_fetched", F.lit(True))
-    missing = keyed.join(per_url, on="thumbnail_url", how="left_anti").join(fetched, "thumbnail_url", "left")
-    reason = F.coalesce(
-        item_problem(F.col("item")),
-        F.when(F.col("_fetched").isNull(), F.lit("no_fetch")).otherwise(F.lit("no_response")),
+    keyed = items.withColumn("thumbnail_url", F.col("item.snippet.thumbnails.high.url"))
+    known = outcomes.select(F.col("url").alias("thumbnail_url"), "analysis", F.lit(True).alias("fetched"))
+    joined = keyed.where(F.col("thumbnail_url").isNotNull()).join(known, "thumbnail_url", "left")
+    reason = F.when(F.col("fetched").isNull(), "no_fetch").when(F.col("analysis").isNull(), "no_response")
+    columns = [*items.columns, "thumbnail_url", "analysis"]
+    return joined.select(*columns, reason.alias("reason")).unionByName(
+        keyed.where(F.col("thumbnail_url").isNull()).select("*", item_problem(F.col("item")).alias("reason")),
+        allowMissingColumns=True,
     )
-    failed = missing.select("page_id", "item_index", F.col("item.id").alias("video_id"), "thumbnail_url",
-                            reason.alias("reason"))
-    return enriched, failed
 
 
 def enriched_columns(enriched: DataFrame) -> DataFrame:
@@ -79,7 +74,7 @@ def enriched_documents(enriched: DataFrame) -> DataFrame:
     item_fields = ["kind", "etag", "id", "snippet", "statistics"]
     return enriched.select(
         *[F.col(f"item.{c}").alias(c) for c in item_fields],
-        F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("fetchedAt"),
+        F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("fetchedAt"),
         "analysis",
     )
 
@@ -92,28 +87,16 @@ Annotator = Callable[[str, bytes], dict]
 def image_header_annotator() -> Annotator:
     """An offline stand-in for a vision service.
 
-    It recognises JPEG, PNG and WebP headers and reports the mean of the
-    image bytes read as (red, green, blue) triples as the one dominant colour;
-    it detects no labels, text or faces.  Other content raises, which the
-    caller records as the response error.  Replace it with a client of a
-    real vision service in production.
+    It recognises JPEG, PNG and WebP headers and decodes no pixels, so it reports no
+    labels, text, faces or colours.  Other content raises, which the caller records as
+    the response error.  Replace it with a client of a real vision service.
     """
     signatures = {b"\xff\xd8\xff": "jpeg", b"\x89PNG": "png", b"RIFF": "webp"}
 
     def annotate(url: str, content: bytes) -> dict:
         if not any(content.startswith(sig) for sig in signatures):
             raise ValueError("unsupported image format")
-        triples = len(content) // 3
-        means = [sum(content[i:3 * triples:3]) / max(triples, 1) for i in range(3)]
-        color = {"red": means[0], "green": means[1], "blue": means[2]}
-        return {
-            "label_annotations": [],
-            "text_annotations": [],
-            "face_annotations": [],
-            "image_properties_annotation": {
-                "dominant_colors": {"colors": [{"color": color, "score": 1.0, "pixel_fraction": 1.0}]}
-            },
-        }
+        return {"label_annotations": [], "text_annotations": [], "face_annotations": []}
 
     return annotate
 
@@ -143,4 +126,4 @@ def annotate_images(images: DataFrame, annotator_factory: Callable[[], Annotator
         run, "url string, annotated_at timestamp, error string, response string"
     )
     parsed = raw.select("url", "annotated_at", "error", F.from_json("response", RESPONSE_STRUCT_DDL).alias("r"))
-    return parsed.select("url", "annotated_at", "error", "r.*")
+    return parsed.select(F.xxhash64("url", "annotated_at").alias("response_id"), "url", "annotated_at", "error", "r.*")

@@ -46,10 +46,10 @@ def flatten(df: DataFrame, sep: str = "_") -> DataFrame:
 
 
 def encode_lists_as_json(df: DataFrame) -> DataFrame:
-    """Every list column becomes its JSON text; null stays null."""
+    """Every list column becomes its JSON text; null stays null, inside the lists too."""
     return df.select(
         *[
-            F.to_json(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f"`{f.name}`")
+            F.to_json(F.col(f"`{f.name}`"), {"ignoreNullFields": "false"}).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f"`{f.name}`")
             for f in df.schema.fields
         ]
     )
@@ -80,7 +80,7 @@ def stringify(df: DataFrame) -> DataFrame:
         elif isinstance(f.dataType, T.TimestampType):
             cols.append(F.date_format(c, TIMESTAMP_TEXT_FORMAT).alias(f.name))
         elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            cols.append(F.to_json(c).alias(f.name))
+            cols.append(F.to_json(c, {"ignoreNullFields": "false"}).alias(f.name))
         else:
             cols.append(c.cast("string").alias(f.name))
     return df.select(*cols)

@@ -1,9 +1,9 @@
 """Cheap approximate statistics for very large channels and label vocabularies.
 
-These use mergeable sketches (HyperLogLog++ for distinct counts, Greenwald-
-Khanna summaries for quantiles): each map task builds a small sketch, the
-sketches are merged after the shuffle, and the memory per group stays fixed
-however many rows a channel holds.
+These use mergeable sketches (HyperLogLog for distinct counts, Greenwald-Khanna
+summaries for quantiles): each map task builds a small sketch, and the sketches are
+merged after the shuffle.  A distinct-count sketch starts as a short list and grows to
+a fixed size, so the long tail of small channels costs little.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from viewlens.sources.tables import read_video_docs
 
 
 def approx_distinct_videos_per_channel(
-    spark: SparkSession, tables_dir: str, relative_sd: float = 0.01
+    spark: SparkSession, tables_dir: str, log2_buckets: int = 14
 ) -> DataFrame:
     """Per channel, an estimate of its distinct videos and the exact number of its documents."""
     docs = read_video_docs(spark, tables_dir).where(F.col("id").isNotNull())
     return docs.groupBy(F.col("snippet.channelId").alias("channel_id")).agg(
-        F.approx_count_distinct("id", rsd=relative_sd).alias("approx_videos"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", log2_buckets)).alias("approx_videos"),
         F.count("*").alias("n_documents"),
     )
 

@@ -157,11 +157,6 @@ def join_statistics_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def join_on_document_id(statistics: DataFrame, labels: DataFrame) -> DataFrame:
-    """Inner join of separately stored statistics and labels tables on ``_id``."""
-    return statistics.join(labels, on="_id", how="inner")
-
-
 JOIN_STATISTICS_LABELS_SQL = f"""
 SELECT s._id, s.viewCount, s.likeCount, s.commentCount, l.labels
 FROM ({SELECT_STATISTICS_SQL}) s JOIN ({SELECT_LABELS_SQL}) l ON s._id = l._id

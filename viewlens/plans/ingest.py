@@ -8,17 +8,23 @@ with their raw text instead of being dropped silently.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from viewlens.functions.time import parse_utc_instant
 from viewlens.sources.exports import (
+    LABELS_DDL,
     collection_rows,
     document_count,
+    document_fetch_time,
     document_id_text,
-    export_document_variants,
     export_documents,
     file_shape,
+    read_json_folder,
 )
 from viewlens.sources.pages import item_problem, page_item_rows, parsed_pages, typed_items
 from viewlens.sources.schemas import VIDEO_DOC_DDL
@@ -169,20 +175,17 @@ def object_id_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 OBJECT_ID_STRINGS_SQL = _EXPORT_DOCS_BASE_SQL + f"SELECT source_file, position, {_DOC_ID_SQL} AS doc_id FROM d"
 
 
-def labels_validity(doc):
-    """(labels_valid, labels) of a parsed document: valid when a list of strings only."""
-    labels = F.try_variant_get(doc, "$.analysis.labels", "array<variant>")
-    valid = F.coalesce(
-        F.forall(labels, lambda e: F.schema_of_variant(e) == F.lit("STRING")), F.lit(False)
-    )
-    as_text = F.try_variant_get(doc, "$.analysis.labels", "array<string>")
-    return valid, F.when(valid, as_text)
+def labels_validity(labels):
+    """(labels_valid, labels) of a parsed label list: valid when a list of strings only."""
+    items = F.try_variant_get(labels, "$", "array<variant>")
+    valid = F.coalesce(F.forall(items, lambda e: F.schema_of_variant(e) == F.lit("STRING")), F.lit(False))
+    return valid, F.when(valid, F.try_variant_get(labels, "$", "array<string>"))
 
 
 def parse_labels_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document in the export files, whether its label list is a well-formed list of strings."""
-    docs = export_document_variants(read_doc_files(spark, tables_dir))
-    valid, labels = labels_validity(F.col("doc"))
+    docs = export_documents(read_doc_files(spark, tables_dir), LABELS_DDL)
+    valid, labels = labels_validity(F.col("doc.analysis.labels"))
     return docs.select("source_file", "position", valid.alias("labels_valid"), labels.alias("labels"))
 
 
@@ -200,35 +203,74 @@ FROM v
 """
 
 
-def load_export_files(
-    files: DataFrame, collection_path: str, quarantine_path: str, loaded_at=None, mode: str = "append"
-) -> DataFrame:
-    """Append every document of ``files`` to the collection; quarantine unreadable files.
+@dataclass(frozen=True)
+class Collection:
+    """A standing collection of documents: loads add to it, and nothing is de-duplicated.
 
-    Returns the appended documents in the collection's layout.  Nothing is
-    de-duplicated.  Documents without an ``_id`` get one derived from their
-    file path and position, so a retried task writes the same id.
+    Three tables lie under ``path``: ``documents``, ``quarantine`` for text that gave no
+    document, and ``files`` with every file that has been dealt with, good or bad.  Each
+    load writes a folder of its own in each of them, so a load that is repeated under
+    the same ``load_id`` after a stop replaces what it had written.
     """
-    stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
-    shaped = files.select("*", file_shape(F.col("body")).alias("shape"))
-    bad = shaped.where(F.col("shape") == "invalid").select(
-        "path", "written_at", F.lit("unparseable").alias("reason"), "body"
+
+    spark: SparkSession
+    path: str
+
+    def table(self, name: str, schema: str, without: str | None = None) -> DataFrame:
+        """One of the tables, on request without one load; empty before the first load."""
+        try:
+            rows = self.spark.read.schema(f"{schema}, load STRING").parquet(f"{self.path}/{name}")
+        except AnalysisException:
+            rows = self.spark.createDataFrame([], f"{schema}, load STRING")
+        return (rows if without is None else rows.where(F.col("load") != without)).drop("load")
+
+    @property
+    def documents(self) -> DataFrame:
+        return self.table("documents", VIDEO_DOC_DDL)
+
+    @property
+    def files(self) -> DataFrame:
+        return self.table("files", "path STRING, n_documents BIGINT")
+
+    def start_with(self, docs: DataFrame) -> None:
+        """Adds documents that are already in the collection's layout, as they are."""
+        docs.write.parquet(f"{self.path}/documents/load=start-{uuid.uuid4().hex}")
+
+    def append(self, documents: DataFrame, rejected: DataFrame, files: DataFrame, load_id: str | None = None) -> DataFrame:
+        """Appends documents (``source_file``, ``position``, ``doc``) and returns them as stored.
+
+        ``rejected`` has ``source_file``, ``reason`` and ``body``; ``files`` has the
+        ``path`` of every file of the load.
+        """
+        load_id = load_id or uuid.uuid4().hex
+        stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+        target = f"{self.path}/documents/load={load_id}"
+        others = self.table("documents", VIDEO_DOC_DDL, without=load_id)
+        collection_rows(documents, stamp, load_id, others).write.mode("overwrite").parquet(target)
+        rejected.write.mode("overwrite").parquet(f"{self.path}/quarantine/load={load_id}")
+        loaded = self.spark.read.schema(VIDEO_DOC_DDL).parquet(target)
+        counts = loaded.groupBy(F.col("source_file").alias("path")).agg(F.count("*").alias("n_documents"))
+        files.select("path").distinct().join(counts, "path", "left").select(
+            "path", F.coalesce("n_documents", F.lit(0)).alias("n_documents")
+        ).write.mode("overwrite").parquet(f"{self.path}/files/load={load_id}")
+        return loaded
+
+
+def load_export_files(files: DataFrame, collection: Collection, load_id: str | None = None) -> DataFrame:
+    """Appends every document of ``files`` (``path``, ``written_at``, ``body``); returns them as stored."""
+    bad = files.where(file_shape(F.col("body")) == "invalid").select(
+        F.col("path").alias("source_file"), F.lit("unparseable").alias("reason"), "body"
     )
-    bad.write.mode(mode).parquet(quarantine_path)
-    rows = collection_rows(export_documents(files), stamp)
-    rows.write.mode(mode).parquet(collection_path)
-    return rows
+    return collection.append(export_documents(files), bad, files, load_id)
 
 
 def load_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse every export file and append its documents to a collection table.
+    """Parse every export file and append its documents to the standing collection of the workspace.
 
-    The collection and quarantine tables live in a new folder of the workspace
-    per run.  Returned: one row per appended document.
+    Every run appends them again.  Returned: one row per appended document.
     """
-    target = fresh_path(spark, "loads")
     files = read_doc_files(spark, tables_dir)
-    load_export_files(files, f"{target}/collection", f"{target}/quarantine")
+    load_export_files(files, Collection(spark, workspace_path(spark, "collection")))
     return load_report(files)
 
 
@@ -241,7 +283,7 @@ def load_report(files: DataFrame) -> DataFrame:
         F.col("doc.id").alias("video_id"),
         document_id_text(F.col("doc._id")).alias("doc_id"),
         F.col("doc.statistics.viewCount").alias("view_count_text"),
-        parse_utc_instant(F.col("doc.fetchedAt")).alias("fetched_at"),
+        document_fetch_time(F.col("doc")).alias("fetched_at"),
     )
 
 
@@ -253,15 +295,85 @@ FROM d
 """
 
 
-def pending_export_files(files: DataFrame, docs: DataFrame) -> DataFrame:
-    """Export files whose path is not yet the ``source_file`` of any stored document.
+def grow_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the export files to a collection that holds all stored documents; counts per source file.
+
+    The collection stays in the workspace, where further loads can add to it.
+    """
+    collection = Collection(spark, fresh_path(spark, "collections"))
+    collection.start_with(read_video_docs(spark, tables_dir))
+    before = collection.documents.groupBy("source_file").agg(F.count("*").alias("n_before"))
+    before.write.parquet(f"{collection.path}/before")
+    added = load_export_files(read_doc_files(spark, tables_dir), collection).groupBy("source_file").agg(F.count("*").alias("n_added"))
+    n_before, n_added = F.coalesce("n_before", F.lit(0)), F.coalesce("n_added", F.lit(0))
+    return spark.read.parquet(f"{collection.path}/before").join(added, "source_file", "full").select(
+        "source_file", n_before.alias("n_before"), n_added.alias("n_added"), (n_before + n_added).alias("n_documents")
+    )
+
+
+GROW_COLLECTION_SQL = _EXPORT_DOCS_BASE_SQL + """
+, b AS (SELECT source_file, count(*) AS n_before FROM video_docs GROUP BY 1),
+a AS (SELECT source_file, count(*) AS n_added FROM d GROUP BY 1)
+SELECT source_file, coalesce(n_before, 0) AS n_before, coalesce(n_added, 0) AS n_added,
+       coalesce(n_before, 0) + coalesce(n_added, 0) AS n_documents
+FROM b FULL JOIN a USING (source_file)
+"""
+
+
+def load_json_folder(folder: str, collection: Collection) -> DataFrame:
+    """Appends the documents of all JSON files below a folder; returns them as read.
+
+    Files may hold an array of documents, one document, or one document per line.
+    """
+    documents, rejected = read_json_folder(collection.spark, folder)
+    path = F.col("source_file").alias("path")
+    collection.append(documents, rejected, documents.select(path).unionByName(rejected.select(path)))
+    return documents
+
+
+def folder_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of JSON files into a new collection; one row per document."""
+    documents = load_json_folder(folder, Collection(spark, fresh_path(spark, "collections")))
+    labels = F.size("doc.analysis.labels")
+    return documents.select(
+        F.col("doc.id").alias("video_id"),
+        document_id_text(F.col("doc._id")).alias("doc_id"),
+        F.col("doc.statistics.viewCount").alias("view_count_text"),
+        document_fetch_time(F.col("doc")).alias("fetched_at"),
+        F.when(labels >= 0, labels).cast("int").alias("n_labels"),
+    )
+
+
+def pending_export_files(files: DataFrame, docs: DataFrame, done: DataFrame | None = None) -> DataFrame:
+    """Export files whose path is neither the ``source_file`` of a stored document nor recorded in ``done``.
 
     Paths compare exactly.  Written as an anti join against the distinct
-    source files; adaptive execution broadcasts that side when it is small.
+    paths; adaptive execution broadcasts that side when it is small.
     """
-    loaded = docs.select(F.col("source_file").alias("path")).distinct()
-    pending = files.join(loaded, on="path", how="left_anti")
-    return pending.select(
+    loaded = docs.select(F.col("source_file").alias("path"))
+    if done is not None:
+        loaded = loaded.unionByName(done.select("path"))
+    return files.join(loaded.distinct(), on="path", how="left_anti")
+
+
+def resume_load(files: DataFrame, collection: Collection) -> DataFrame:
+    """Append what an interrupted load left over and return those files.
+
+    Afterwards no file is pending: bad and empty files are recorded too.
+    """
+    spark = collection.spark
+    step = f"{collection.path}/pending/{uuid.uuid4().hex}"
+    pending_export_files(files, collection.documents, collection.files).write.parquet(step)
+    pending = spark.read.parquet(step)
+    load_export_files(pending, collection)
+    return pending
+
+
+def resume_document_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the export files that a stopped load left over, valid or not, and list them."""
+    collection = Collection(spark, fresh_path(spark, "collections"))
+    collection.start_with(read_video_docs(spark, tables_dir))
+    return resume_load(read_doc_files(spark, tables_dir), collection).select(
         "path",
         "written_at",
         (file_shape(F.col("body")) != "invalid").alias("is_valid"),
@@ -269,11 +381,6 @@ def pending_export_files(files: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def resume_document_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export files that still need loading after a stopped load, valid or not."""
-    return pending_export_files(read_doc_files(spark, tables_dir), read_video_docs(spark, tables_dir))
-
-
 RESUME_DOCUMENT_LOAD_SQL = """
 SELECT path, written_at, coalesce(t IN ('ARRAY', 'OBJECT'), false) AS is_valid,
        CAST(CASE WHEN t = 'ARRAY' THEN json_array_length(body) WHEN t = 'OBJECT' THEN 1 ELSE 0 END

@@ -17,6 +17,7 @@ from viewlens.functions.time import hours_between, parse_utc_instant
 from viewlens.plans.features import BUILD_FEATURE_TABLE_SQL, COUNT_FIELDS, feature_rows, parsed_counts
 from viewlens.plans.sql_parts import COMMENTS, LIKES, VIEWS, count_sql, sentiment_sql, strip_sql
 from viewlens.sources.tables import read_video_docs
+from viewlens.workspace import fresh_path
 
 
 def null_mask(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,19 +230,17 @@ def rule_violations(docs: DataFrame) -> DataFrame:
 
 
 def split_valid_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid documents unchanged, quarantined ``_id`` with ``reasons`` and ``n_reasons``)."""
+    """(valid documents unchanged, failing documents whole with their ``reasons``)."""
     checked = rule_violations(docs)
-    valid = checked.where(F.size("reasons") == 0).drop("reasons")
-    bad = checked.where(F.size("reasons") > 0).select(
-        "_id", "reasons", F.size("reasons").cast("int").alias("n_reasons")
-    )
-    return valid, bad
+    return checked.where(F.size("reasons") == 0).drop("reasons"), checked.where(F.size("reasons") > 0)
 
 
 def validate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents breaking the feature job's input rules, with their reasons."""
+    """Quarantine documents that break the feature job's input rules; returns their ids and reasons."""
     _, bad = split_valid_documents(read_video_docs(spark, tables_dir))
-    return bad
+    target = fresh_path(spark, "quarantine", "documents")
+    bad.write.parquet(target)
+    return spark.read.parquet(target).select("_id", "reasons", F.size("reasons").cast("int").alias("n_reasons"))
 
 
 def _bad_sql(raw: str) -> str:

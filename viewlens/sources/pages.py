@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions.counts import parse_integer_count
+from viewlens.functions.json_text import json_shape
 from viewlens.functions.time import parse_utc_instant
 from viewlens.sources.schemas import PAGE_DDL
 
@@ -22,12 +23,12 @@ def page_problem(body: Column) -> Column:
     ``no_items`` when the top level is not an object with an items list;
     ``empty_items`` when that list is empty.
     """
-    parsed = F.try_parse_json(body)
-    items = F.try_variant_get(parsed, "$.items", "array<variant>")
+    shape = json_shape(body)
+    n_items = F.size(F.from_json(body, "items ARRAY<STRING>")["items"])
     return (
-        F.when(parsed.isNull(), F.lit("invalid_json"))
-        .when(items.isNull(), F.lit("no_items"))
-        .when(F.size(items) == 0, F.lit("empty_items"))
+        F.when(shape == "invalid", F.lit("invalid_json"))
+        .when((shape != "object") | F.coalesce(n_items < 0, F.lit(True)), F.lit("no_items"))
+        .when(n_items == 0, F.lit("empty_items"))
     )
 
 

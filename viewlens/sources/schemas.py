@@ -39,6 +39,6 @@ PAGE_DDL = (
 # object such as {"$oid": "..."} arrives as its JSON text.
 EXPORT_DOC_DDL = (
     f"STRUCT<_id: STRING, kind: STRING, etag: STRING, id: STRING, snippet: {SNIPPET_DDL}, "
-    f"statistics: {STATISTICS_DDL}, fetchedAt: STRING, analysis: {ANALYSIS_DDL}>"
+    f"statistics: {STATISTICS_DDL}, fetchedAt: STRING, fetched_at: STRING, analysis: {ANALYSIS_DDL}>"
 )
 EXPORT_FILE_DDL = f"ARRAY<{EXPORT_DOC_DDL}>"

@@ -1,126 +1,82 @@
-"""Structured Streaming jobs over the document collection, pages and export files.
-
-Sources are folders that receive new Parquet files as documents, pages or
-export files arrive; Spark's file source takes each file once, in arrival
-order, and records its progress in the checkpoint.  Every job writes through
-a checkpointed sink, so a stopped and restarted job neither loses nor repeats
-output:
-
-* append-only results go to a Parquet file sink, which commits each
-  micro-batch exactly once;
-* results that are revised as data arrives (running totals, window counts)
-  are written by ``foreachBatch`` as one Parquet folder per batch id, which a
-  replayed batch overwrites; the current value of a key is its row from the
-  highest batch id.
+"""Structured Streaming jobs over the document collection.
+
+Sources are folders that receive new Parquet files as documents arrive; Spark's file
+source takes each file once and records its progress in the checkpoint.  Results that
+are revised as data arrives (first copies, running totals, window counts) are merged
+into a standing table, one version for each micro-batch: the rows of the batch replace
+those with the same key.  A batch that is replayed after a restart writes its version
+again from the one before it, so output is neither lost nor repeated, and readers
+only ever read one version.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from viewlens.functions.counts import parse_count
 from viewlens.functions.labels import distinct_normalized_labels
 from viewlens.operators.latest import latest_per_key
 from viewlens.sources.schemas import VIDEO_DOC_DDL
+from viewlens.workspace import StandingTable
 
-BATCH_COLUMN = "batch_id"
 
+def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files arriving under ``path``, oldest first.
 
-def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files arriving under ``path``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(path)
-    )
+    By default a micro-batch takes all files that have arrived.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
-def document_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def document_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, path, VIDEO_DOC_DDL, max_files_per_trigger)
 
 
-def run_append(df: DataFrame, output: str, checkpoint: str) -> None:
-    """Run a stream to completion of the available input into a Parquet file sink."""
-    q = (
-        df.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(output)
-    )
-    q.awaitTermination()
+def run_merged(rows: DataFrame, keys: list[str], output: str, checkpoint: str) -> None:
+    """Run a stream of revised rows to the end of its input, merging each batch into a standing table."""
+    table = StandingTable(rows.sparkSession, output)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        known = table.read(before=batch_id)
+        if known is not None:
+            payload = [c for c in batch.columns if c not in keys]
+            both = known.withColumn("revision", F.lit(0)).unionByName(batch.withColumn("revision", F.lit(1)))
+            batch = latest_per_key(both, keys=keys, order=["revision"], payload=payload).select(batch.columns)
+        table.replace(batch, batch_id)
 
-def run_revisions(df: DataFrame, output: str, checkpoint: str, mode: str = "update") -> None:
-    """Run a stream whose rows revise earlier ones; each batch lands in ``output/batch_id=N``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/{BATCH_COLUMN}={batch_id}")
-
-    q = (
-        df.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge).trigger(
+        availableNow=True
+    ).start().awaitTermination()
 
 
-def current_revisions(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
-    """The newest revision of every key written by ``run_revisions``."""
-    revisions = spark.read.parquet(output)
-    payload = [c for c in revisions.columns if c not in keys and c != BATCH_COLUMN]
-    return latest_per_key(revisions, keys=keys, order=[BATCH_COLUMN], payload=payload).drop(BATCH_COLUMN)
+def merged_rows(spark: SparkSession, output: str) -> DataFrame:
+    """The current rows of a table written by ``run_merged``."""
+    rows = StandingTable(spark, output).read()
+    if rows is None:
+        raise FileNotFoundError(f"no stream output yet under {output}")
+    return rows
 
 
 # ---------------------------------------------------------------- de-duplication
 
-_KEPT_SCHEMA = "id string, fetched_at timestamp, _id string"
-_STATE_SCHEMA = "_id string, loaded_at timestamp"
-
-
-def _keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        ordered = pdf.sort_values(["loaded_at", "_id"], kind="mergesort")
-        head = ordered.iloc[0]
-        if best is None or (head["loaded_at"], head["_id"]) < (best["loaded_at"], best["_id"]):
-            best = head
-    if state.exists or best is None:
-        return
-    state.update((best["_id"], best["loaded_at"].to_pydatetime()))
-    fetched = pd.Timestamp(key[1])
-    state.setTimeoutTimestamp(int(fetched.timestamp() * 1000) + 1)
-    yield pd.DataFrame({"id": [key[0]], "fetched_at": [fetched], "_id": [best["_id"]]})
+SNAPSHOT_KEYS = ["id", "fetched_at", "passed"]
 
 
 def dedupe_document_stream(docs: DataFrame, watermark: str = "90 days") -> DataFrame:
-    """Drop repeated copies of a snapshot (id, fetched_at), keeping the first to arrive.
+    """Per snapshot (id, fetched_at), its first document by ``loaded_at`` then ``_id``.
 
-    Within one micro-batch the first is the earliest by ``loaded_at`` then
-    ``_id``.  A snapshot's state is dropped once the watermark on
-    ``fetched_at`` passes it.  Rows with no id or no fetch time pass through.
+    Rows with no id or no fetch time pass through: their own ``_id`` is part of their
+    key (``passed``).  A snapshot's state is dropped once the watermark on
+    ``fetched_at`` passes it.
     """
-    keyed = docs.where(F.col("id").isNotNull() & F.col("fetched_at").isNotNull())
-    passed = docs.where(F.col("id").isNull() | F.col("fetched_at").isNull()).select("id", "fetched_at", "_id")
-    kept = (
-        keyed.withWatermark("fetched_at", watermark)
-        .select("id", "fetched_at", "loaded_at", "_id")
-        .groupBy("id", "fetched_at")
-        .applyInPandasWithState(_keep_first, _KEPT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    return kept.unionByName(passed)
+    whole = F.col("id").isNotNull() & F.col("fetched_at").isNotNull()
+    keyed = docs.withWatermark("fetched_at", watermark).withColumn("passed", F.when(~whole, F.col("_id")))
+    first = keyed.groupBy(*SNAPSHOT_KEYS).agg(F.min(F.struct("loaded_at", "_id")).alias("first"))
+    return first.select(*SNAPSHOT_KEYS, F.col("first._id").alias("_id"))
 
 
 # ---------------------------------------------------------------- windowed label counts
@@ -163,30 +119,27 @@ def channel_totals(per_video: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- late rows
 
-def late_row_report(docs: DataFrame, output: str, checkpoint: str, watermark: str = "1 hour") -> dict:
-    """Aggregate documents per hour of ``fetched_at`` under a short watermark and count late drops.
+def hourly_documents(docs: DataFrame, watermark: str | None) -> DataFrame:
+    """Documents per hour of ``fetched_at``; with a watermark, those that arrive too late are left out."""
+    timed = docs.where(F.col("fetched_at").isNotNull())
+    timed = timed.withWatermark("fetched_at", watermark) if watermark else timed
+    return timed.groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(F.count("*").alias("n_documents")).select(
+        F.col("w.start").alias("window_start"), "n_documents"
+    )
+
 
-    Returns the totals of input rows, rows dropped by the watermark (from the
-    streaming progress of the aggregation) and rows aggregated.
+def late_row_report(docs: DataFrame, output: str, checkpoint: str, watermark: str = "1 hour") -> DataFrame:
+    """One row: documents that arrived, that were dropped as too late, that were counted, and the windows.
+
+    What was dropped is what arrived without being counted, by two standing tables: it
+    covers all batches since the first, restarts included.
     """
-    hourly = (
-        docs.where(F.col("fetched_at").isNotNull())
-        .withWatermark("fetched_at", watermark)
-        .groupBy(F.window("fetched_at", "1 hour").alias("w"))
-        .agg(F.count("*").alias("n_documents"))
-        .select(F.col("w.start").alias("window_start"), "n_documents")
-    )
-    q = (
-        hourly.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda b, i: b.write.mode("overwrite").parquet(f"{output}/{BATCH_COLUMN}={i}"))
-        .trigger(availableNow=True)
-        .start()
+    spark = docs.sparkSession
+    for name, limit in (("arrived", None), ("counted", watermark)):
+        run_merged(hourly_documents(docs, limit), ["window_start"], f"{output}/{name}", f"{checkpoint}/{name}")
+    total = F.coalesce(F.sum("n_documents"), F.lit(0))
+    arrived = merged_rows(spark, f"{output}/arrived").agg(total.alias("n_input"))
+    counted = merged_rows(spark, f"{output}/counted").agg(total.alias("n_aggregated"), F.count("*").alias("n_windows"))
+    return arrived.join(counted).select(
+        "n_input", (F.col("n_input") - F.col("n_aggregated")).alias("n_dropped_late"), "n_aggregated", "n_windows"
     )
-    q.awaitTermination()
-    dropped = inputs = 0
-    for p in q.recentProgress:
-        inputs += p["numInputRows"]
-        for op in p.get("stateOperators", []):
-            dropped += op.get("numRowsDroppedByWatermark", 0)
-    return {"n_input": inputs, "n_dropped_late": dropped}

@@ -8,10 +8,12 @@ folder of its own, because on one machine a local folder is shared by all tasks.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.viewlens.workspace"
 
@@ -56,3 +58,40 @@ def remove_path(spark: SparkSession, path: str) -> None:
     """Removes a folder that the calling job wrote itself, in whatever file system it is."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def source_name(tables_dir: str) -> str:
+    """A folder name for what is kept about one source, so that sources do not mix."""
+    return hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
+@dataclass
+class StandingTable:
+    """A table that is replaced as a whole, one version after another.
+
+    A version counts once all of it is written, so readers never see half of one.  A
+    version that this object wrote is removed once two newer ones exist; versions
+    of earlier runs are left to the owner of the folder.
+    """
+
+    spark: SparkSession
+    path: str
+    _written: list[int] = field(default_factory=list)
+
+    def versions(self) -> list[int]:
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version=*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in found or [])
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest version, on request only below ``before``; None when there is none."""
+        known = [v for v in self.versions() if before is None or v < before]
+        return self.spark.read.parquet(f"{self.path}/version={known[-1]}") if known else None
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Writes the next version, or a given one again."""
+        version = max([-1, *self.versions()]) + 1 if version is None else version
+        rows.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        self._written.append(version)
+        if len(self._written) > 2:
+            remove_path(self.spark, f"{self.path}/version={self._written.pop(0)}")
