@@ -49,7 +49,7 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's token ids, their number, and the digest of the bytes that they decode to."""
     ranks = read_vocabulary(bpe.RANKS)
-    return bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks).select(
+    return bpe.round_trip(docs, ranks).select(
         "doc_id", "ids", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
