@@ -15,10 +15,11 @@ The boundary between the two lies where writing all subsets costs as much as sca
 the lists they replace (``small_limit``).
 
 Exact copies have one set and are joined as one.  The lists are first used to compare
-every set with the smallest set of its lists; that ties groups of near copies together
-without making their pairs.  What remains are sets that share list entries but are not
-yet in one component.  They are counted pair by pair: pairs that share too few entries
-to link are dropped, all others are compared in full.  So no link between components
+every set with the most central set of its lists, the one that shares most of its keys;
+that ties groups of near copies together without making their pairs.  What remains are sets that share list entries but are not
+yet in one component.  They are counted pair by pair.  Pairs that share too few entries
+to link are dropped, and so are those with a set that has too many shingles of its own;
+all others are compared in full.  So no link between components
 is missed, and no group of copies is ever expanded into all its pairs.
 
 A document without text or words has an empty set, and links with nothing.
@@ -178,14 +179,19 @@ def _fetch(bits: bytes):
     return fetch
 
 
-def _compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are similar enough.
+def _wanted_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of the sets in ``pairs``, and of some others.
 
-    The sets are read from the texts again; a bit table of fixed size keeps those back
+    The sets are read from the texts again; a bit table of fixed size keeps back most
     that no pair asks for.
     """
     bits = bit_table(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
-    sets = texts.mapInArrow(_fetch(bits), "id bigint, shingles array<bigint>").groupBy("id").agg(F.first("shingles").alias("shingles"))
+    return texts.mapInArrow(_fetch(bits), "id bigint, shingles array<bigint>").groupBy("id").agg(F.first("shingles").alias("shingles"))
+
+
+def _compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole sets are similar enough."""
+    sets = _wanted_sets(texts, pairs)
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -194,6 +200,24 @@ def _compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     ).select("a", "b")
 
 
+def _drop_hopeless(texts: DataFrame, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``pairs`` without those that include a set with too many shingles of its own.
+
+    A set shares at most those of its shingles that any other set in ``pairs`` has.  That
+    is counted for each set, not for each pair, and rules out most copies that were changed
+    too much: what was changed in them is found nowhere else.  Shingles are cut to 32
+    bits here, which can only make two sets look more alike.
+    """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    items = _wanted_sets(texts, pairs).join(ids, "id", "left_semi").select(
+        "id", F.explode(F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int"))).alias("item")
+    )
+    common = items.groupBy("item").count().where("count > 1")
+    known = items.join(common, "item", "left_semi").groupBy("id").agg(F.count("*").alias("known")).join(sizes, "id")
+    both = pairs.join(known.toDF("a", "known_a", "n"), "a").join(known.toDF("b", "known_b", "m"), "b")
+    return both.where(F.least("known_a", "known_b") >= F.floor((3 * (F.col("n") + F.col("m")) + 6) / 7)).select("a", "b")
+
+
 def _may_link(n: Column, m: Column, met: Column) -> Column:
     """Whether sets of sizes ``n`` and ``m`` that meet on ``met`` keys can link.
 
@@ -237,7 +261,9 @@ def link_documents(docs: DataFrame, heavy_in_task: int = HEAVY_IN_TASK) -> DataF
             _may_link(F.col("n"), F.col("m"), F.col("met"))
         ).select("a", "b")
 
-    hubs = shared.groupBy("key").agg(F.min("id").alias("a"))
+    # The set most of whose keys are shared is the one that the others were copied from, or is close to it.
+    central = shared.groupBy("id").count().join(sizes, "id").select("id", (F.col("count") / F.col("n")).alias("known"))
+    hubs = shared.join(central, "id").groupBy("key").agg(F.max(F.struct("known", "id")).alias("hub")).select("key", F.col("hub.id").alias("a"))
     to_hubs = shared.withColumnRenamed("id", "b").join(hubs, "key").where("a <> b").groupBy("a", "b").agg(F.count("*").alias("met"))
     tied = stored(_compare(texts, stored(sized(to_hubs), "near")), "tied")
     label = stored(component_labels(tied.toDF("src", "dst")), "labels")
@@ -251,7 +277,8 @@ def link_documents(docs: DataFrame, heavy_in_task: int = HEAVY_IN_TASK) -> DataF
         .groupBy("a", "b")
         .agg(F.count("*").alias("met"))
     )
-    late = stored(_compare(texts, stored(sized(open_pairs), "open")), "late")
+    close = stored(_drop_hopeless(texts, stored(sized(open_pairs), "open"), sizes), "close")
+    late = stored(_compare(texts, close), "late")
 
     if not late.isEmpty():
         label = component_labels(label.toDF("src", "dst").unionByName(late.toDF("src", "dst")))
