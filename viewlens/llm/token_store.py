@@ -34,6 +34,8 @@ from viewlens.workspace import fresh_path
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
+#: What a task holds at a time: bytes of text in a shard, pieces given to the tokenizer at once, pieces remembered.
+SHARD_BYTES, PIECES, REMEMBERED = 1 << 20, 2_000, 100_000
 
 #: ``part`` and ``start``: the task that wrote the shard, and the ids that it wrote before it.
 #: ``doc_ends`` and ``symbol_ends``: where each document ends among the shard's ids and symbols.
@@ -50,10 +52,14 @@ def _encoder(vocabulary: bytes) -> tuple[PieceEncoder, int]:
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
 
-    def encode(pieces: list[bytes]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
+    def encode(pieces: list[bytes]) -> list[np.ndarray]:
+        found = []
+        for first in range(0, len(pieces), PIECES):
+            some = [p.decode() for p in pieces[first : first + PIECES]]
+            found += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return found
 
-    return PieceEncoder(encode), tokenizer.get_vocab_size(with_added_tokens=True)
+    return PieceEncoder(encode, REMEMBERED), tokenizer.get_vocab_size(with_added_tokens=True)
 
 
 def write_tokens(docs: DataFrame, vocabulary: bytes, path: str) -> None:
@@ -62,7 +68,7 @@ def write_tokens(docs: DataFrame, vocabulary: bytes, path: str) -> None:
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first_rule = _encoder(vocabulary)
         done = 0
-        for part in tx.slices(batches):
+        for part in tx.slices(batches, limit=SHARD_BYTES):
             ids, bounds = encoder(part.data, part.offsets)
             ends = bounds[1:] + np.arange(1, len(bounds))
             whole = np.full(len(ids) + len(ends), END_ID, np.uint32)
