@@ -1,8 +1,10 @@
 import pytest
 
 from tests.oracle import assert_same
+from tests.test_components import plain as union_find
 from viewlens.operators.components import connected_components
 from viewlens.plans import palettes, reuse
+from viewlens.sources.tables import read_table
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -24,6 +26,20 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got["g"] == "g"
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_chains_match_union_find(spark, request, which):
+    tables = request.getfixturevalue(which)
+    uses = read_table(spark, tables, "thumbnail_uses").where("video_id is not null").collect()
+    links = [(f"v{r.video_id}", kind + value) for r in uses for kind, value in (("u", r.url), ("h", r.image_md5)) if value is not None]
+    groups = {}
+    for node, root in union_find(links).items():
+        if node[0] == "v":
+            groups.setdefault(root, []).append(node[1:])
+    expected = {v: (min(g), len(g)) for g in groups.values() if len(g) > 1 for v in g}
+    got = {r.video_id: (r.component, r.size) for r in reuse.thumbnail_reuse_components_chains(spark, tables).collect()}
+    assert got == expected
+
+
 def test_palettes_cover_every_coloured_video(spark, sf001):
     report = palettes.color_clusters(spark, sf001, k=4).collect()
     assert len(report) == 4
