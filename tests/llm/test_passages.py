@@ -59,6 +59,15 @@ def test_passage_put_together_from_two_documents(spark):
     assert (row.doc_id, row.start, row.end, row.sources) == (3, 9, 89, [1, 2])
 
 
+def test_two_shared_passages_around_different_text(spark):
+    rng = random.Random(4)
+    draw = lambda n: ["".join(rng.choices("abcdef", k=6)) for _ in range(n)]
+    header, footer = draw(60), draw(60)
+    docs = {i: header + draw(150) + footer for i in (1, 2)}
+    rows = repeated_passages(frame(spark, docs)).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.sources) for r in rows) == [(2, 0, 60, [1]), (2, 210, 270, [1])]
+
+
 def test_cutting_keeps_everything_else(spark):
     docs = {1: ["a", "b", "c", "d"], 2: ["e", "f"], 3: None, 4: ["g"], 5: []}
     cuts = spark.createDataFrame([(1, 1, 2), (1, 3, 4), (2, 0, 2)], "doc_id long, start int, end int")

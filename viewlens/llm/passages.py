@@ -9,9 +9,10 @@
    in both.  A chain earns a point for every word of its seeds and pays for the words it
    skips; a Fenwick tree over the places in the first document finds the best chain to
    extend.
-4. **Align.** Each chain is aligned word by word: it grows at both ends while words
+4. **Align.** Each chain is aligned word by word: it grows at its ends while words
    agree, and counts the words that agree in its gaps.  Stretches with at least 75 % of
-   words in common are kept.
+   words in common are kept; where other text lies between two passages, each is a
+   stretch of its own.
 
 A document can repeat one passage from several others, so neighbouring stretches are
 put together before those below ``least_words`` are dropped.
@@ -130,10 +131,14 @@ def chain(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
 
 def _grow(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     """How far two word sequences go on alike from their first words, and how many of those words agree."""
-    n = min(len(a), len(b))
-    equal = a[:n] == b[:n]
-    points = np.cumsum(np.where(equal, 1, -3))
-    lost = np.flatnonzero(np.maximum.accumulate(np.maximum(points, 0)) - points > DROP)
+    n, seen = min(len(a), len(b)), 64
+    while True:
+        equal = a[: min(n, seen)] == b[: min(n, seen)]
+        points = np.cumsum(np.where(equal, 1, -3))
+        lost = np.flatnonzero(np.maximum.accumulate(np.maximum(points, 0)) - points > DROP)
+        if len(lost) or seen >= n:
+            break
+        seen *= 4
     points = points[: lost[0]] if len(lost) else points
     if not len(points) or points.max() <= 0:
         return 0, 0
@@ -141,25 +146,57 @@ def _grow(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     return length, int(equal[:length].sum())
 
 
-def align(a: np.ndarray, b: np.ndarray, anchors: np.ndarray) -> tuple[int, int, int, int, float]:
-    """The stretch of ``a`` and of ``b`` around a chain, and the share of words that agree."""
-    (x, y, _), (last_x, last_y, last_size) = anchors[0].tolist(), anchors[-1].tolist()
-    end_x, end_y = last_x + last_size, last_y + last_size
-    agree = 0
-    for i, (ax, ay, size) in enumerate(anchors.tolist()):
-        agree += int((a[ax : ax + size] == b[ay : ay + size]).sum())
+def _gap_agreement(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words agree between two anchors, counted from both ends up to the best place to change over."""
+    n = min(len(a), len(b))
+    forward = np.concatenate(([0], np.cumsum(a[:n] == b[:n])))
+    backward = np.concatenate(([0], np.cumsum(a[::-1][:n] == b[::-1][:n])))
+    return int((forward + backward[::-1]).max())
+
+
+def align(a: np.ndarray, b: np.ndarray, anchors: np.ndarray) -> list[tuple[int, int, int, int, float]]:
+    """Stretches of ``a`` and of ``b`` along a chain, with the share of words that agree.
+
+    Each is as long as ``LEAST_SIMILARITY`` allows, so passages with other text between
+    them are judged one by one.  Stretches may overlap.  None goes across a gap in which
+    ``LEAST_WORDS`` words differ: that is text of its own.
+    """
+    n = len(anchors)
+    starts = anchors[:, :2].astype(np.int64)
+    ends = starts + anchors[:, 2:]
+    agree, gaps, apart = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, bool)
+    left, right = np.zeros((n, 2), np.int64), np.zeros((n, 2), np.int64)
+    for i in range(n):
+        (x, y), (end_x, end_y) = starts[i], ends[i]
+        agree[i] = (a[x:end_x] == b[y:end_y]).sum()
+        before_x, before_y = ends[i - 1] if i else (0, 0)
+        gap_a, gap_b = a[before_x:x], b[before_y:y]
+        left[i] = _grow(gap_a[::-1], gap_b[::-1])
         if i:
-            px, py, previous = anchors[i - 1].tolist()
-            gap_a, gap_b = a[px + previous : ax], b[py + previous : ay]
-            n = min(len(gap_a), len(gap_b))
-            if n:
-                forward = np.concatenate(([0], np.cumsum(gap_a[:n] == gap_b[:n])))
-                backward = np.concatenate(([0], np.cumsum(gap_a[::-1][:n] == gap_b[::-1][:n])))
-                agree += int((forward + backward[::-1]).max())
-    left, left_agree = _grow(a[:x][::-1], b[:y][::-1])
-    right, right_agree = _grow(a[end_x:], b[end_y:])
-    x, y, end_x, end_y = x - left, y - left, end_x + right, end_y + right
-    return x, end_x, y, end_y, (agree + left_agree + right_agree) / max(end_x - x, end_y - y)
+            right[i - 1] = _grow(gap_a, gap_b)
+            gaps[i] = _gap_agreement(gap_a, gap_b)
+            apart[i] = max(len(gap_a), len(gap_b)) - gaps[i] >= LEAST_WORDS
+    right[-1] = _grow(a[ends[-1, 0] :], b[ends[-1, 1] :])
+    total = np.cumsum(agree + gaps)
+    # From anchor i to anchor j, enough words agree if no value of after[j] is below that of before[i].
+    before = (total - agree - left[:, 1])[:, None] - LEAST_SIMILARITY * (starts - left[:, :1])
+    after = (total + right[:, 1])[:, None] - LEAST_SIMILARITY * (ends + right[:, :1])
+    found = []
+    for first, stop in zip(np.flatnonzero(apart | (np.arange(n) == 0)), [*np.flatnonzero(apart), n]):
+        done = first  # anchors before this one are in a stretch already
+        for i in range(first, stop):
+            at = max(i, done)
+            enough = np.flatnonzero((after[at:stop] >= before[i]).all(axis=1))
+            if not len(enough):
+                continue
+            j = at + int(enough[-1])
+            (x, y), (end_x, end_y) = starts[i] - left[i, 0], ends[j] + right[j, 0]
+            same = total[j] + right[j, 1] - (total[i] - agree[i] - left[i, 1])
+            found.append((int(x), int(end_x), int(y), int(end_y), float(same / max(end_x - x, end_y - y))))
+            done = j + 1
+            if done == stop:
+                break
+    return found
 
 
 def _chains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,9 +238,7 @@ def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 anchors = np.frombuffer(anchors.as_buffer(), np.int32).reshape(-1, 3)
                 if anchors[-1, 0] + anchors[-1, 2] > len(a) or anchors[-1, 1] + anchors[-1, 2] > len(b):
                     continue  # seeds of another row with this doc_id
-                x, end_x, y, end_y, share = align(a, b, anchors)
-                if share >= LEAST_SIMILARITY and end_x - x >= SHARED_RUN:
-                    found.append((doc_id.as_py(), source.as_py(), x, end_x, y, end_y, share))
+                found += [(doc_id.as_py(), source.as_py(), *s) for s in align(a, b, anchors) if s[1] - s[0] >= SHARED_RUN]
         names = ["doc_id", "source", "start", "end", "source_start", "source_end", "similarity"]
         columns = list(zip(*found)) or [[]] * len(names)
         kinds = [pa.int64(), pa.int64(), *[pa.int32()] * 4, pa.float64()]
