@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -68,6 +69,21 @@ def test_two_shared_passages_around_different_text(spark):
     assert sorted((r.doc_id, r.start, r.end, r.sources) for r in rows) == [(2, 0, 60, [1]), (2, 210, 270, [1])]
 
 
+@pytest.mark.parametrize("size", [10, 15, 25])
+def test_passage_whose_lines_occur_earlier_in_different_documents(spark, size):
+    rng = random.Random(size)
+    draw = lambda n: ["".join(rng.choices("abcdefghijkl", k=9)) for _ in range(n)]
+    docs, expected = {}, set()
+    for i in range(0, 10000, 100):
+        passage = draw(55)
+        for k in range(0, 55, size):
+            docs[i + k] = draw(20) + passage[k : k + size] + draw(20)
+        docs[i + 60], docs[i + 61] = (draw(30) + passage + draw(30) for _ in range(2))
+        expected.add((i + 61, 30, 85, i + 60))
+    found = {(r.doc_id, r.start, r.end, s) for r in repeated_passages(frame(spark, docs)).collect() for s in r.sources}
+    assert expected <= found
+
+
 def test_cutting_keeps_everything_else(spark):
     docs = {1: ["a", "b", "c", "d"], 2: ["e", "f"], 3: None, 4: ["g"], 5: []}
     cuts = spark.createDataFrame([(1, 1, 2), (1, 3, 4), (2, 0, 2)], "doc_id long, start int, end int")

@@ -1,10 +1,12 @@
 """Passages that documents repeat from each other, exactly or with small changes.
 
 1. **Seeds.** Every document keeps the smallest hash in each window of neighbouring
-   runs of five words, so two documents that share 16 words in a row share a seed.
+   runs of five words, so two documents that share 16 words in a row share a seed.  The
+   longer runs from one seed to a later one are seeds too.
 2. **Join.** Seeds found in several documents are joined with the first document that
    has them.  That gives one match for each seed, however many documents share it, and
-   no pairs within a group of copies.
+   no pairs within a group of copies.  Where each line of a passage occurs earlier in
+   another document, the runs across line ends lead to the one that has them together.
 3. **Chain.** The matches between two documents are joined into chains that run forward
    in both.  A chain earns a point for every word of its seeds and pays for the words it
    skips; a Fenwick tree over the places in the first document finds the best chain to
@@ -39,28 +41,46 @@ GRAM = 5
 SHARED_RUN = 16
 LEAST_WORDS = 50
 LEAST_SIMILARITY = 0.75
+#: Runs of words from a seed to the next one, and to the third after it, are seeds as well.
+RUNS = (1, 3)
 GAP_COST = 0.1
 #: An end stops growing once it has lost this many points; a word that differs costs three, one that agrees earns one.
 DROP = 12
 
 
-def _seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in tx.slices(batches):
-        words = tx.find_words(part.data, part.offsets, ~tx.SPACE_BYTES)
-        hashes = tx.span_hashes(part.data, words.starts, words.ends, fold_case=True)
-        at = tx.gram_starts(words, GRAM)
-        grams = tx.gram_hashes(hashes, GRAM)[at]
-        owner = words.text_of()[at]
-        keep = tx.winnow(grams, owner, SHARED_RUN - GRAM + 1)
-        text = owner[keep]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(grams[keep].view(np.int64)),
-                part.rows.column("doc_id").take(pa.array(text)),
-                pa.array((at[keep] - words.offsets[text]).astype(np.int32)),
-            ],
-            ["seed", "doc_id", "place"],
-        )
+def _seeds(wanted: bytes | None = None):
+    """Writes the seeds of each text and the runs between them, on request only those that may be in a bit table."""
+
+    def seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in tx.slices(batches):
+            words = tx.find_words(part.data, part.offsets, ~tx.SPACE_BYTES)
+            hashes = tx.span_hashes(part.data, words.starts, words.ends, fold_case=True)
+            at = tx.gram_starts(words, GRAM)
+            grams = tx.gram_hashes(hashes, GRAM)[at]
+            owner = words.text_of()[at]
+            keep = tx.winnow(grams, owner, SHARED_RUN - GRAM + 1)
+            found = [(grams[keep], owner[keep], at[keep], np.full(len(keep), GRAM))]
+            for step in RUNS:
+                first, last = keep[:-step], keep[step:]
+                same = owner[first] == owner[last]
+                first, last = first[same], last[same]
+                ends = at[last] + GRAM
+                found.append((tx.run_hashes(hashes, at[first], ends), owner[first], at[first], ends - at[first]))
+            seed, text, place, size = (np.concatenate(c) for c in zip(*found))
+            if wanted is not None:
+                some = may_contain(wanted, seed)
+                seed, text, place, size = seed[some], text[some], place[some], size[some]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(seed.view(np.int64)),
+                    part.rows.column("doc_id").take(pa.array(text)),
+                    pa.array((place - words.offsets[text]).astype(np.int32)),
+                    pa.array(size.astype(np.int32)),
+                ],
+                ["seed", "doc_id", "place", "size"],
+            )
+
+    return seeds
 
 
 class FenwickMax:
@@ -253,15 +273,21 @@ def matching_stretches(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = fresh_path(spark, "stretches")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    seeds = texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, place int")
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")).where(
-        "first.doc_id < last"
-    )
+    kind = "seed bigint, doc_id bigint, place int, size int"
+    texts.mapInArrow(_seeds(), kind).groupBy("seed").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")
+    ).where("first.doc_id < last").select(
+        "seed", F.col("first.doc_id").alias("source"), F.col("first.place").alias("source_place")
+    ).write.parquet(f"{folder}/first")
+    first = spark.read.parquet(f"{folder}/first")
+    # A run counts as a match at both of its ends.
+    ends = lambda place: F.flatten(F.collect_list(F.when(F.col("size") > GRAM, F.array(place, F.col(place) + F.col("size") - GRAM)).otherwise(F.array(place))))
     matches = (
-        seeds.join(first.select("seed", F.col("first.doc_id").alias("source"), F.col("first.place").alias("source_place")), "seed")
+        texts.mapInArrow(_seeds(bit_table(first, "seed")), kind)
+        .join(first, "seed")
         .where("doc_id <> source")
         .groupBy("doc_id", "source")
-        .agg(F.collect_list("place").alias("a"), F.collect_list("source_place").alias("b"))
+        .agg(ends("place").alias("a"), ends("source_place").alias("b"))
     )
     matches.mapInArrow(_chains, "doc_id bigint, source bigint, anchors binary").write.parquet(f"{folder}/chains")
     chains = spark.read.parquet(f"{folder}/chains").groupBy("doc_id", "source").agg(F.collect_list("anchors").alias("chains"))

@@ -111,11 +111,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of values, whatever its length, from one prefix sum over all of them."""
+    prefix = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(_BASE, len(values)), out=prefix[1:])
+    return mix((prefix[ends] - prefix[starts]) * powers(_INVERSE, len(values) + 1)[starts])
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """A 64-bit hash of each byte span, from one prefix sum over all bytes."""
-    prefix = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER_VALUES if fold_case else _BYTE_VALUES)[data] * powers(_BASE, len(data)), out=prefix[1:])
-    return mix((prefix[ends] - prefix[starts]) * powers(_INVERSE, len(data) + 1)[starts])
+    """A 64-bit hash of each byte span."""
+    return run_hashes((_LOWER_VALUES if fold_case else _BYTE_VALUES)[data], starts, ends)
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
