@@ -38,6 +38,12 @@ def test_matches_all_pairs(spark, monkeypatch, width):
     assert got == expected(rows, width)
 
 
+def test_each_length_is_joined_by_itself(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.0, 0.0]), (6, [3.0])]
+    got = {tuple(r) for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    assert got == {(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 1, 4, True), (5, 1, 4, False), (6, 0, 6, True)}
+
+
 def test_distant_blocks_are_skipped(spark, tmp_path):
     """Two far groups of blocks: no pair of blocks across them is compared."""
     boxes = [(i, [float(i >= 20)] * vectors.AXES, [i % 20 / 1000 + (i >= 20)] * vectors.AXES) for i in range(40)]

@@ -12,7 +12,7 @@ never what is found.  Equal vectors are joined as one, and each pair of blocks r
 counts and a spanning forest of its links, so groups of copies never become pairs.
 
 Vectors that are null, empty or zero, or hold null or non-finite numbers, link with
-nothing; neither do those of another length than most.
+nothing.  Vectors of different lengths do not link; each length is joined by itself.
 """
 
 from __future__ import annotations
@@ -139,31 +139,18 @@ def _near_blocks(blocks: DataFrame, n: int, epsilon: float) -> DataFrame:
     return pairs
 
 
-def link_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
-    """``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` and ``kept`` for every row.
-
-    ``component_id`` is the smallest ``vec_id`` reachable by links, itself included; it
-    is kept.  Reads ``vec_id`` and ``embedding`` only.
-    """
-    spark = vectors.sparkSession
+def _link_length(rows: DataFrame, width: int, least_cosine: float) -> DataFrame:
+    """The columns of ``link_vectors`` for sound vectors that all have ``width`` numbers."""
+    spark = rows.sparkSession
     folder = fresh_path(spark, "vectors")
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector"))
-    widths = rows.where(sound).groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").head(1)
-    alone = [F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
-    if not widths:
-        return rows.select("vec_id", *alone)
-    width = widths[0].width
-    usable = sound & (F.size("vector") == width)
     keys = [F.xxhash64("vector").alias("key"), F.xxhash64(F.lit(1), "vector").alias("key2")]
-    rows = rows.select("vec_id", "vector", F.coalesce(usable, F.lit(False)).alias("usable"), *keys)
-    different = rows.where("usable").groupBy("key", "key2").agg(
+    rows = rows.select("vec_id", "vector", *keys)
+    different = rows.groupBy("key", "key2").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
 
     epsilon = float(np.sqrt(2 - 2 * least_cosine))
-    sample = np.array([r.vector for r in rows.where("usable").select("vector").limit(SAMPLE).collect()], np.float64)
+    sample = np.array([r.vector for r in rows.select("vector").limit(SAMPLE).collect()], np.float64)
     units = unit_rows(sample, width)
     axes = np.linalg.svd((units - units.mean(axis=0)).T @ (units - units.mean(axis=0)))[0][:, :AXES]
     placed = different.select("id", "copies", "vector").mapInArrow(
@@ -186,14 +173,29 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     labels = component_labels(links.select(F.col("id").alias("src"), F.col("root").alias("dst")))
     linked = links.groupBy("id").agg(F.sum("n_links").alias("n")).join(labels.toDF("id", "label"), "id")
     groups = different.select("key", "key2", "id", "copies").join(linked, "id", "left")
-    found = rows.where("usable").select("vec_id", "key", "key2").join(groups, ["key", "key2"]).select(
+    return rows.select("vec_id", "key", "key2").join(groups, ["key", "key2"]).select(
         "vec_id",
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("label", "id").alias("component_id"),
-    )
-    return found.withColumn("kept", F.col("vec_id") == F.col("component_id")).unionByName(
-        rows.where(~F.col("usable")).select("vec_id", *alone)
-    )
+    ).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def link_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
+    """``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` and ``kept`` for every row.
+
+    ``component_id`` is the smallest ``vec_id`` reachable by links, itself included; it
+    is kept.  Reads ``vec_id`` and ``embedding`` only.
+    """
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector"))
+    lengths = rows.where(sound).groupBy(F.size("vector").alias("width")).count().where("count > 1").orderBy("width").collect()
+    widths = [r.width for r in lengths]
+    usable = sound & F.coalesce(F.size("vector").isin(widths), F.lit(False))
+    found = rows.where(~usable).select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    for width in widths:
+        found = found.unionByName(_link_length(rows.where(sound & (F.size("vector") == width)), width, least_cosine))
+    return found
 
 
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
