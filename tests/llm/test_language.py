@@ -25,6 +25,14 @@ def test_held_out_accuracy_and_unreadable_rows(spark, tmp_path):
     assert got[1003].lang_pred == "x3" and 0 <= got[1003].score <= 1
 
 
+def test_rare_language_is_learned(spark):
+    rng = random.Random(6)
+    rows = [(i, invented(rng, lang := "x3" if i % 200 == 7 else rng.choice(["x1", "x2"]), 40), lang) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify(docs, train(docs, max_rows=100)).where("row.lang = 'x3'").collect()
+    assert len(found) == 20 and all(r.lang_pred == "x3" for r in found)
+
+
 def test_without_labels_everything_is_unknown(spark):
     docs = spark.createDataFrame([(1, "some words", None, 7), (1, "some words", None, 7)], "doc_id long, text string, lang string, score int")
     model = train(docs)

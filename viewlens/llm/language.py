@@ -9,7 +9,8 @@ nine right answers out of ten; texts below ``least_score`` are rejected.
 Because the model is linear after averaging, each row's embedding is multiplied with
 the output layer once, and reading a text costs one table lookup for each n-gram.
 
-The model is fitted on a bounded sample of labelled rows (``max_rows``), in one task.
+The model is fitted on a bounded sample of labelled rows (``max_rows``), in one task; rare
+languages have ``LEAST_ROWS`` rows in it, or all they have.
 A text that is null or has no letter is ``und`` with score 0 and is rejected.  Repeated
 rows each get their own prediction.
 """
@@ -33,6 +34,8 @@ BUCKETS = 1 << 16
 SIZES = (2, 3, 4)
 WIDTH = 16
 UNKNOWN = "und"
+#: About so many rows of each language are trained on, however rare it is.
+LEAST_ROWS = 50
 
 #: ASCII letters in lower case, all other ASCII as blanks, further bytes as they are.
 _FOLDED = np.arange(256, dtype=np.uint8)
@@ -102,6 +105,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 30.0
     embedding = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
     output = rng.normal(0, 0.1, (WIDTH, len(languages))).astype(np.float32)
     held = np.arange(len(texts)) % 10 == 9
+    held[np.unique(target, return_index=True)[1]] = False  # every language is trained on
     train = np.flatnonzero(~held)
     steps, step = epochs * -(-len(train) // batch), 0
     for _ in range(epochs):
@@ -128,12 +132,15 @@ def fit(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 30.0
 def train(rows: DataFrame, max_rows: int = 1500) -> Model | None:
     """Fits a model on about ``max_rows`` rows of ``doc_id``, ``text`` and ``lang``; None without usable rows.
 
-    Rows are chosen by a hash of their id.  They are read in one task, whose memory
+    Rows are chosen by a hash of their id, more of them where a language would have less than ``LEAST_ROWS``.  They are read in one task, whose memory
     ``max_rows`` bounds; only the finished model reaches the driver.
     """
     usable = rows.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     share = max_rows / max(1, rows.where(F.col("lang").isNotNull()).count())
-    chosen = usable.where((F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(min(1.0, share) * (1 << 20))))
+    shares = usable.groupBy("lang").agg(F.greatest(F.lit(share), LEAST_ROWS / F.count("*")).alias("share"))
+    chosen = usable.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang").where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.floor(F.least("share", F.lit(1.0)) * (1 << 20))
+    )
 
     def fit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = [(k, t, g) for b in batches for k, t, g in zip(*(b.column(c).to_pylist() for c in ("key", "text", "lang")))]
