@@ -46,7 +46,7 @@ SHARD = (
 
 
 @cache
-def _encoder(vocabulary: bytes) -> tuple[PieceEncoder, int]:
+def library_encoder(vocabulary: bytes) -> tuple[PieceEncoder, int]:
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
@@ -66,7 +66,7 @@ def write_tokens(docs: DataFrame, vocabulary: bytes, path: str) -> None:
     """Writes the ids of ``text`` for all rows of ``docs`` to a new folder."""
 
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first_rule = _encoder(vocabulary)
+        encoder, first_rule = library_encoder(vocabulary)
         done = 0
         for part in tx.slices(batches, limit=SHARD_BYTES):
             ids, bounds = encoder(part.data, part.offsets)
