@@ -18,9 +18,12 @@ from viewlens.operators.annotations import (
     successful,
     top_colors as top_colors_expr,
 )
+from viewlens.operators.downloads import Fetcher, FetchSettings, fetch_missing, fetch_report, fetch_url
 from viewlens.operators.fetches import content_digest, latest_fetch_per_url
 from viewlens.plans.sql_parts import norm_label_sql
+from viewlens.sources.pages import page_item_rows
 from viewlens.sources.tables import read_annotations, read_thumbnails
+from viewlens.workspace import workspace_path
 
 
 def latest_image_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,6 +44,23 @@ FROM (
 """
 
 
+def wanted_images(pages: DataFrame) -> DataFrame:
+    """Each high-resolution thumbnail URL of the harvested pages once, as ``url``."""
+    return page_item_rows(pages).select(F.col("item.snippet.thumbnails.high.url").alias("url")).where("url IS NOT NULL").distinct()
+
+
+def fetch_images(spark: SparkSession, wanted: DataFrame, settings: FetchSettings = FetchSettings(),
+                 fetcher: Fetcher = fetch_url, store: str | None = None) -> DataFrame:
+    """Download wanted images, keep every attempt in a standing store, and report on each URL.
+
+    ``wanted`` has ``url`` and, where the bytes lie elsewhere, ``address``.  URLs with a stored
+    image are not fetched again.
+    """
+    if "address" not in wanted.columns:
+        wanted = wanted.withColumn("address", F.col("url"))
+    return fetch_report(wanted, fetch_missing(wanted, store or workspace_path(spark, "fetches"), fetcher, settings))
+
+
 def fetch_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch attempts per UTC day and outcome (ok, http_<status> or network)."""
     t = read_thumbnails(spark, tables_dir)
