@@ -91,6 +91,34 @@ def test_folder_with_every_layout(spark, tmp_path):
     assert sorted((r.source_file.rsplit("/", 1)[1], r.reason) for r in rejected.collect()) == [("empty.json", "empty"), ("mixed.json", "unparseable")]
 
 
+LAYOUTS = {
+    "array": '[{"id": "a", "snippet": {"title": "} ] \\\\\\" {"}}, {"id": "b"},\n {"id": "c"} ]\n',
+    "packed": '[{"id":"d"},{"id":"e","statistics":{}}]', "empty array": " [ ] ", "one": '[\n{"id": "f"}\n]',
+    "lines": '{"id": "g"}\n{"id": "h"}\n', "no end": '[{"id": "x"},{"id": "x"}', "cut off": '[{"id": "x"},{"id": "x', "comma": '[{"id": "x"},]',
+    "two": '[{"id": "x"}]\n[{"id": "x"}]', "no comma": '[{"id": "x"} {"id": "x"}]', "lead": '[,{"id": "x"}]', "bracket, lines": '[\n{"id": "i"}\n{"id": "j"}\n',
+}
+
+
+@pytest.mark.parametrize("whole_bytes", [0, 1 << 20])
+def test_large_files_are_read_in_parts(spark, tmp_path, whole_bytes):
+    """With a limit of 0 every file counts as large; blocks of a few bytes cut it anywhere."""
+    for name, text in LAYOUTS.items():
+        (tmp_path / name).write_text(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        documents, rejected = read_json_folder(spark, str(tmp_path), whole_bytes)
+        rows = documents.where("doc.id is not null").select("source_file", "position", "doc.id", "doc.snippet.title").collect()
+        bad = {r.source_file.rsplit("/", 1)[1].replace("%20", " ") for r in rejected.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(r.id for r in rows) == list("abcdefghij")
+    assert len({(r.source_file, r.position) for r in rows}) == 10
+    assert next(r.title for r in rows if r.id == "a") == '} ] \\" {'
+    assert bad == {"no end", "cut off", "comma", "two", "no comma", "lead", "bracket, lines"}
+
+
 def test_loads_add_up_with_unique_ids(spark, odd, tmp_path):
     files = read_doc_files(spark, odd)
     collection = ig.Collection(spark, str(tmp_path / "c"))

@@ -54,6 +54,13 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return workspace_path(spark, *parts, uuid.uuid4().hex)
 
 
+def write_fresh(spark: SparkSession, rows: DataFrame, *parts: str) -> DataFrame:
+    """The rows, written to a new folder and read from there."""
+    path = fresh_path(spark, *parts)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to this folder and the writing came to its end."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
