@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("video_docs", "api_pages", "thumbnails", "annotations", "doc_files")
+TABLES = ("video_docs", "api_pages", "thumbnails", "annotations", "doc_files", "thumbnail_uses")
 
 
 def duck_rows(tables_dir: str, sql: str):

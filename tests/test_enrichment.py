@@ -2,6 +2,7 @@ import pytest
 
 from tests.oracle import assert_same
 from viewlens.operators.enrich import annotate_images, url_outcomes
+from viewlens.operators.responses import CallSettings, annotate_once
 from viewlens.plans import enrichment as en
 from viewlens.sources.tables import read_annotations, read_api_pages, read_thumbnails, read_video_docs
 
@@ -114,3 +115,30 @@ def test_image_bytes_are_never_sorted_or_aggregated(spark, odd):
 def test_enrichment_reads_thumbnails_once(spark, odd):
     outcomes = url_outcomes(read_thumbnails(spark, odd), read_annotations(spark, odd))
     assert plan_of(en.enrich_items(en.page_item_rows(read_api_pages(spark, odd)), outcomes)).count("thumbnails.parquet") == 1
+
+
+def test_equal_images_are_sent_once_and_failures_again(spark, tmp_path):
+    """Invented images; the service refuses one of them twice and another always."""
+    log = tmp_path / "log"
+    log.mkdir()
+
+    def factory():
+        def annotate(images):
+            found = []
+            for image in images:
+                name = image.decode()
+                with (log / name).open("a") as file:
+                    file.write("x")
+                calls = len((log / name).read_text())
+                refused = name == "never" or name == "late" and calls < 3
+                found.append(RuntimeError("refused") if refused else {"label_annotations": [{"description": name, "score": 1.0}]})
+            return found
+        return annotate
+
+    images = [("u1", "same"), ("u2", "same"), ("u3", "late"), ("u4", "never"), ("u5", "other")]
+    rows = spark.createDataFrame([(u, c.encode()) for u, c in images], "url string, content binary").repartition(2)
+    for run in (1, 2):
+        got = {r.url: r for r in annotate_once(rows, str(tmp_path / "store"), factory, CallSettings(batch=2, pause=0.01)).collect()}
+        assert {u: r.label_annotations and r.label_annotations[0].description for u, r in got.items()} == {**dict(images), "u4": None}
+        assert "refused" in got["u4"].error and got["u3"].error is None
+        assert {f.name: len(f.read_text()) for f in log.iterdir()} == {"same": 1, "late": 3, "never": 3 * run, "other": 1}

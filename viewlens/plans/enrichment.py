@@ -25,12 +25,13 @@ from viewlens.operators.enrich import (
     enriched_documents,
     url_outcomes,
 )
+from viewlens.operators.responses import annotate_once
 from viewlens.plans.features import feature_rows
 from viewlens.plans.sql_parts import ratio_sql, sentiment_sql, count_sql
 from viewlens.plans.ingest import Collection, load_json_folder, quarantine_pages
 from viewlens.sources.pages import page_item_rows
 from viewlens.sources.tables import read_annotations, read_api_pages, read_thumbnails, read_video_docs
-from viewlens.workspace import fresh_path
+from viewlens.workspace import fresh_path, source_name, workspace_path
 
 
 def run_enrichment(pages: DataFrame, outcomes: DataFrame, target: str) -> DataFrame:
@@ -233,14 +234,13 @@ def refresh_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def annotate_thumbnails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Annotate each fetched thumbnail once and keep every response in a response table.
+    """Annotate each fetched thumbnail once and keep every response in a standing store.
 
-    Responses are written before anything reads them, so a retry or a second
-    action never calls the annotator again for finished work.
+    Images with equal bytes are sent once, whatever their URLs, and never again after a
+    successful response.
     """
-    target = fresh_path(spark, "annotations")
-    annotate_images(images_to_annotate(read_thumbnails(spark, tables_dir))).write.parquet(target)
-    return spark.read.parquet(target)
+    store = workspace_path(spark, "responses", source_name(tables_dir))
+    return annotate_once(images_to_annotate(read_thumbnails(spark, tables_dir)), store)
 
 
 REFRESH_ANALYSIS_SQL = """
