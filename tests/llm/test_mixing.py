@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewlens.llm.mixing import document_shares, mix_documents, mixed_texts
-from viewlens.llm.ordering import running_sums, sort_in_parts
+from viewlens.operators.ordering import running_sums, sort_in_parts
 
 
 def shared_out(sizes: dict, weights=(5, 2, 1), share=1.5, epochs=2) -> dict:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm.ordering import running_sums, sort_in_parts
+from viewlens.operators.ordering import running_sums, sort_in_parts
 from viewlens.sources.tables import read_table
 from viewlens.workspace import fresh_path
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm.ordering import running_sums, sort_in_parts
+from viewlens.operators.ordering import running_sums, sort_in_parts
 from viewlens.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
