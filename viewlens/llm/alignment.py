@@ -42,6 +42,8 @@ SLICE_BYTES = 1 << 20
 #: Above the ids of both vocabularies; groups are written from a table of ids with what follows them.
 ID_LIMIT = 1 << 16
 SEPARATORS = ",|;"
+#: Neighbouring ends that start their search from one place.
+BLOCK = 16
 
 ALIGNED = pa.schema([
     ("slice", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_a", pa.list_(pa.int64())), ("n_b", pa.list_(pa.int64())),
@@ -109,30 +111,30 @@ def _written_ids() -> np.ndarray:
 def gallop(longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """For each end in ``shorter`` the first place in ``longer`` that is not before it.
 
-    Both lists rise and have the same last value.  All ends search at once: from where an
-    end would be if both lists were evenly filled, in doubling steps until it is passed, then
-    by halving the last step.
+    Both lists rise and have the same last value.  An end starts from where the end at the
+    head of its block was found, goes on in doubling steps until it is passed, and then
+    halves the last step.  The ends of all blocks search at once; the heads were found the same way.
     """
-    n = len(longer)
-    if not len(shorter):
-        return np.zeros(0, np.int64)
-    low = (np.arange(len(shorter)) * n) // len(shorter)
+    if len(shorter) > BLOCK:
+        heads = gallop(longer, np.append(shorter[::BLOCK], longer[-1]))[:-1]
+        low = np.repeat(heads, BLOCK)[: len(shorter)]
+    else:
+        low = np.zeros(len(shorter), np.int64)
     high = low.copy()
+    searching = np.flatnonzero(longer[high] < shorter)
     step = 1
-    while (late := (low > 0) & (longer[np.maximum(low - 1, 0)] >= shorter)).any():
-        high[late] = low[late] - 1
-        low[late] = np.maximum(low[late] - step, 0)
+    while len(searching):
+        low[searching] = high[searching] + 1
+        high[searching] = np.minimum(high[searching] + step, len(longer) - 1)
+        searching = searching[longer[high[searching]] < shorter[searching]]
         step *= 2
-    step = 1
-    while (early := longer[high] < shorter).any():
-        low[early] = high[early] + 1
-        high[early] = np.minimum(high[early] + step, n - 1)
-        step *= 2
-    while (open_ones := low < high).any():
-        middle = (low + high) // 2
-        before = longer[middle] < shorter
-        low = np.where(open_ones & before, middle + 1, low)
-        high = np.where(open_ones & ~before, middle, high)
+    searching = np.flatnonzero(low < high)
+    while len(searching):
+        middle = (low[searching] + high[searching]) // 2
+        before = longer[middle] < shorter[searching]
+        low[searching[before]] = middle[before] + 1
+        high[searching[~before]] = middle[~before]
+        searching = searching[low[searching] < high[searching]]
     return low
 
 

@@ -35,7 +35,7 @@ from viewlens.workspace import fresh_path
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 #: What a task holds at a time: bytes of text in a shard, pieces given to the tokenizer at once, pieces remembered.
-SHARD_BYTES, PIECES, REMEMBERED = 1 << 20, 2_000, 100_000
+SHARD_BYTES, PIECES, REMEMBERED = 1 << 20, 2_000, 300_000
 
 #: ``part`` and ``start``: the task that wrote the shard, and the ids that it wrote before it.
 #: ``doc_ends`` and ``symbol_ends``: where each document ends among the shard's ids and symbols.
