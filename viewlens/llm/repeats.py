@@ -164,4 +164,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, inner: int = INNER) ->
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without the strings of 400 bytes that occur more than once."""
     found = remove_repeats(read_table(spark, tables_dir, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                        (F.col("n_removed") > 0).alias("repeated"))
