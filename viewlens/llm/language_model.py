@@ -34,7 +34,7 @@ from viewlens.workspace import fresh_path
 KNOWN_WORDS = 1 << 19
 SAMPLE_DOCS = 400
 #: Scoring takes larger slices than usual: the more texts run side by side, the fewer steps.
-SCORE_BYTES = 12 << 20
+SCORE_BYTES = 6 << 20
 #: Stands for the end of a text among word hashes.
 END_HASH = np.uint64(0)
 
