@@ -17,10 +17,10 @@ the lists they replace (``small_limit``).
 Exact copies have one set and are joined as one.  The lists are first used to compare
 every set with the most central set of its lists, the one that shares most of its keys;
 that ties groups of near copies together without making their pairs.  What remains are sets that share list entries but are not
-yet in one component.  They are counted pair by pair.  Pairs that share too few entries
-to link are dropped, and so are those with a set that has too many shingles of its own;
-all others are compared in full.  So no link between components
-is missed, and no group of copies is ever expanded into all its pairs.
+yet in one component.  Those with too many shingles that no other component has are
+dropped before any pair is listed.  The others get new, shorter lists, rarest shingles first,
+and those that still meet are compared in full.  So no link between components is missed,
+and no group of copies is ever expanded into all its pairs.
 
 A document without text or words has an empty set, and links with nothing.
 """
@@ -33,7 +33,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlens.llm import text as tx
@@ -179,19 +179,18 @@ def _fetch(bits: bytes):
     return fetch
 
 
-def _wanted_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``id`` and ``shingles`` of the sets in ``pairs``, and of some others.
+def _wanted_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of the sets in ``ids``, and of some others.
 
     The sets are read from the texts again; a bit table of fixed size keeps back most
     that no pair asks for.
     """
-    bits = bit_table(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
+    bits = bit_table(ids, "id")
     return texts.mapInArrow(_fetch(bits), "id bigint, shingles array<bigint>").groupBy("id").agg(F.first("shingles").alias("shingles"))
 
 
-def _compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are similar enough."""
-    sets = _wanted_sets(texts, pairs)
+def _compare(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole sets, found in ``sets``, are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -200,22 +199,62 @@ def _compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     ).select("a", "b")
 
 
-def _drop_hopeless(texts: DataFrame, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``pairs`` without those that include a set with too many shingles of its own.
+def _between_labels(rows: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` that occur under more than one label."""
+    return rows.groupBy(column).agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select(column)
 
-    A set shares at most those of its shingles that any other set in ``pairs`` has.  That
-    is counted for each set, not for each pair, and rules out most copies that were changed
-    too much: what was changed in them is found nowhere else.  Shingles are cut to 32
-    bits here, which can only make two sets look more alike.
+
+def _hopeful(sets: DataFrame) -> DataFrame:
+    """The ``sets`` that can link with one of another label.
+
+    At least three quarters of their shingles must occur under other labels.  This is
+    counted for each set, not for each pair, and rules out most copies that were changed too
+    much: what was changed in them is found nowhere else.  Shingles are cut to 32 bits here,
+    which can only make sets look more alike.
+    """
+    items = sets.select("id", "label", F.explode(F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int"))).alias("item"))
+    known = items.join(_between_labels(items, "item"), "item", "left_semi").groupBy("id").agg(F.count("*").alias("known"))
+    return sets.join(known, "id").where("4 * known >= 3 * size(shingles)").drop("known")
+
+
+def _short_lists(sets: DataFrame) -> DataFrame:
+    """The shingles that each set is listed under to meet sets of other labels, the rarest first.
+
+    Only shingles that occur under several labels (``known`` of the ``n`` in a set) can be
+    shared.  A pair that shares ``s`` of them meets among the first ``known - s + 1`` of both.
+    """
+    items = sets.select("id", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("item"))
+    often = items.groupBy("item").agg(F.count("*").alias("often"), F.min("label").alias("low"), F.max("label").alias("high"))
+    own = Window.partitionBy("id")
+    placed = items.join(often.where("low < high"), "item").select(
+        "id", "label", "n", "item",
+        F.row_number().over(own.orderBy("often", "item")).alias("place"),
+        F.count("*").over(own).alias("known"),
+    )
+    listed = placed.where("4 * (known - place + 1) >= 3 * n")
+    return listed.join(_between_labels(listed, "item"), "item", "left_semi")
+
+
+def _meeting(listed: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of different labels that meet on lists, and on how many (``met``).
+
+    Sets of one label and size are first taken together, so that only groups whose sizes
+    and known shingles allow a link are spread into their members.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    items = _wanted_sets(texts, pairs).join(ids, "id", "left_semi").select(
-        "id", F.explode(F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int"))).alias("item")
+    groups = listed.groupBy("item", "label", "n").agg(F.max("known").alias("known"))
+    one, other = groups.toDF("item", "one", "n", "known"), groups.toDF("item", "other", "m", "known_b")
+    alike = "4 * least(n, m) >= 3 * greatest(n, m) AND 7 * least(known, known_b) >= 3 * (n + m)"
+    mixed = one.join(other, "item").where(f"one < other AND {alike}").select("item", "one", "n", "other", "m")
+    left = listed.selectExpr("item", "label AS one", "n", "id AS a", "known", "place")
+    right = listed.selectExpr("item", "label AS other", "n AS m", "id AS b", "known AS known_b", "place AS place_b")
+    in_reach = "7 * (least(place, place_b) + least(known - place, known_b - place_b)) >= 3 * (n + m)"
+    return (
+        mixed.join(left, ["item", "one", "n"])
+        .join(right, ["item", "other", "m"])
+        .where(f"{alike} AND {in_reach}")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("met"))
     )
-    common = items.groupBy("item").count().where("count > 1")
-    known = items.join(common, "item", "left_semi").groupBy("id").agg(F.count("*").alias("known")).join(sizes, "id")
-    both = pairs.join(known.toDF("a", "known_a", "n"), "a").join(known.toDF("b", "known_b", "m"), "b")
-    return both.where(F.least("known_a", "known_b") >= F.floor((3 * (F.col("n") + F.col("m")) + 6) / 7)).select("a", "b")
 
 
 def _may_link(n: Column, m: Column, met: Column) -> Column:
@@ -265,20 +304,17 @@ def link_documents(docs: DataFrame, heavy_in_task: int = HEAVY_IN_TASK) -> DataF
     central = shared.groupBy("id").count().join(sizes, "id").select("id", (F.col("count") / F.col("n")).alias("known"))
     hubs = shared.join(central, "id").groupBy("key").agg(F.max(F.struct("known", "id")).alias("hub")).select("key", F.col("hub.id").alias("a"))
     to_hubs = shared.withColumnRenamed("id", "b").join(hubs, "key").where("a <> b").groupBy("a", "b").agg(F.count("*").alias("met"))
-    tied = stored(_compare(texts, stored(sized(to_hubs), "near")), "tied")
+    near = stored(sized(to_hubs), "near")
+    tied = stored(_compare(_wanted_sets(texts, near.select(F.explode(F.array("a", "b")).alias("id"))), near), "tied")
     label = stored(component_labels(tied.toDF("src", "dst")), "labels")
 
     placed = shared.join(label.toDF("id", "label"), "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
-    groups = placed.select("key", "label").distinct()
-    mixed = groups.toDF("key", "one").join(groups.toDF("key", "other"), "key").where("one < other")
-    open_pairs = (
-        mixed.join(placed.toDF("key", "a", "one"), ["key", "one"])
-        .join(placed.toDF("key", "b", "other"), ["key", "other"])
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("met"))
-    )
-    close = stored(_drop_hopeless(texts, stored(sized(open_pairs), "open"), sizes), "close")
-    late = stored(_compare(texts, close), "late")
+    unsure = placed.join(_between_labels(placed, "key"), "key", "left_semi").select("id", "label").distinct()
+    unsure = stored(unsure, "unsure")
+    whole = stored(_wanted_sets(texts, unsure).join(unsure, "id"), "whole")
+    hopeful = stored(_hopeful(whole), "hopeful")
+    listed = stored(_short_lists(hopeful), "listed")
+    late = stored(_compare(hopeful, stored(sized(_meeting(listed)), "open")), "late")
 
     if not late.isEmpty():
         label = component_labels(label.toDF("src", "dst").unionByName(late.toDF("src", "dst")))
