@@ -17,8 +17,8 @@ the lists they replace (``small_limit``).
 Exact copies have one set and are joined as one.  The lists are first used to compare
 every set with the most central set of its lists, the one that shares most of its keys;
 that ties groups of near copies together without making their pairs.  What remains are sets that share list entries but are not
-yet in one component.  Those with too many shingles that no other component has are
-dropped before any pair is listed.  The others get new, shorter lists, rarest shingles first,
+yet in one component.  Those that meet too few sets of any fitting size, or have too many
+shingles that no other component has, are dropped before any pair is listed.  The others get new, shorter lists, rarest shingles first,
 and those that still meet are compared in full.  So no link between components is missed,
 and no group of copies is ever expanded into all its pairs.
 
@@ -48,6 +48,8 @@ SCAN_COST = 8
 #: Shingles in this many different sets of one task's input may be heavy; this many of them are ordered last.
 HEAVY_IN_TASK = 4
 HEAVY_SHINGLES = 1 << 16
+#: Sets whose sizes differ by less than this factor are counted as one class.
+SIZE_STEP = 1.03
 
 
 def least_shared(n, m):
@@ -204,6 +206,27 @@ def _between_labels(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select(column)
 
 
+def _unsure(placed: DataFrame) -> DataFrame:
+    """``id`` and ``label`` of the sets that may share enough keys with some set of another label.
+
+    ``placed`` has a row for each key of a set.  For each set and each class of similar sizes
+    this counts the keys that it shares with other labels.  No pair is made: a key has at most
+    ``1 + log(16 / 9) / log(SIZE_STEP)`` classes that fit a set.
+    """
+    size_class = F.floor(F.log("n") / np.log(SIZE_STEP))
+    classes = placed.groupBy("key", size_class.alias("class")).agg(
+        F.min("label").alias("first"), F.max("label").alias("last"), F.min("n").alias("low"), F.max("n").alias("high")
+    )
+    met = (
+        placed.join(classes, "key")
+        .where("(first <> label OR last <> label) AND 4 * high >= 3 * n AND 4 * n >= 3 * low")
+        .groupBy("id", "label", "n", "class")
+        .agg(F.count("*").alias("met"), F.min("low").alias("low"), F.max("high").alias("high"))
+    )
+    enough = F.col("met") + 2 >= F.least(_least_met(F.col("n"), F.col("low")), _least_met(F.col("n"), F.col("high")))
+    return met.where((F.least("n", "low") <= SMALL) | enough).select("id", "label").distinct()
+
+
 def _hopeful(sets: DataFrame) -> DataFrame:
     """The ``sets`` that can link with one of another label.
 
@@ -257,15 +280,17 @@ def _meeting(listed: DataFrame) -> DataFrame:
     )
 
 
+def _least_met(n: Column, m: Column) -> Column:
+    """On how many keys linked sets of sizes ``n`` and ``m`` meet: what else they share lies behind the keys of one."""
+    return F.floor((3 * (n + m) + 6) / 7) - F.floor((3 * F.greatest(n, m) + 3) / 4) + 1
+
+
 def _may_link(n: Column, m: Column, met: Column) -> Column:
     """Whether sets of sizes ``n`` and ``m`` that meet on ``met`` keys can link.
 
-    What else they share lies behind the listed shingles of one of them.  Two are
-    allowed for keys that fall together, since keys have only 32 bits.
+    Two are allowed for keys that fall together, since keys have only 32 bits.
     """
-    must = F.floor((3 * (n + m) + 6) / 7)
-    behind = F.floor((3 * F.greatest(n, m) + 3) / 4) - 1
-    return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & ((F.least(n, m) <= SMALL) | (met + 2 >= must - behind))
+    return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & ((F.least(n, m) <= SMALL) | (met + 2 >= _least_met(n, m)))
 
 
 def link_documents(docs: DataFrame, heavy_in_task: int = HEAVY_IN_TASK) -> DataFrame:
@@ -309,8 +334,8 @@ def link_documents(docs: DataFrame, heavy_in_task: int = HEAVY_IN_TASK) -> DataF
     label = stored(component_labels(tied.toDF("src", "dst")), "labels")
 
     placed = shared.join(label.toDF("id", "label"), "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
-    unsure = placed.join(_between_labels(placed, "key"), "key", "left_semi").select("id", "label").distinct()
-    unsure = stored(unsure, "unsure")
+    placed = stored(placed.join(_between_labels(placed, "key"), "key", "left_semi").join(sizes, "id"), "placed")
+    unsure = stored(_unsure(placed), "unsure")
     whole = stored(_wanted_sets(texts, unsure).join(unsure, "id"), "whole")
     hopeful = stored(_hopeful(whole), "hopeful")
     listed = stored(_short_lists(hopeful), "listed")
