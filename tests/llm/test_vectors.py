@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from viewlens.llm import vectors
 from viewlens.llm.vectors import link_vectors
@@ -54,3 +55,13 @@ def test_distant_blocks_are_skipped(spark, tmp_path):
 
 def test_no_vectors(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_a_block_is_sent_once_to_each_stretch(spark):
+    """All pairs of 400 blocks: what is sent grows with the number of stretches, not with that of pairs."""
+    pairs = spark.range(400).toDF("a").join(spark.range(400).toDF("b"), F.col("a") <= F.col("b"))
+    dealt = vectors._dealt_out(pairs, 400)
+    sent = dealt.select("one", "two", F.explode(F.array("a", "b")).alias("number")).distinct()
+    assert dealt.count() == 400 * 401 // 2
+    assert sent.count() == 400 * vectors.STRETCHES
+    assert sent.groupBy("one", "two").count().agg(F.max("count")).first()[0] <= 2 * vectors.STRETCH

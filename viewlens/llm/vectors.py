@@ -6,6 +6,8 @@ leading principal axes, and the sorted sequence is cut into blocks with bounding
 The join starts from the whole sequence against itself and splits both sides into ever
 smaller intervals, dropping pairs of intervals whose boxes are farther apart than
 epsilon.  Only blocks that may hold a link are compared, by one matrix product a pair.
+Pairs are dealt out by the stretches of the sequence that they lie in, so a block is sent
+once to each stretch that it is compared with and not once to each block.
 
 The axes come from a bounded sample (``SAMPLE``); they decide how much is skipped and
 never what is found.  Equal vectors are joined as one, and each pair of blocks reports
@@ -24,6 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from viewlens.operators.components import component_labels
 from viewlens.sources.tables import read_table
@@ -35,6 +38,11 @@ GRID_AXES = 4
 BLOCK = 1024
 #: Each interval of the sequence is split into so many.
 FAN_OUT = 16
+#: Pairs of blocks are dealt out by so many stretches of the sequence at least, and by more when
+#: a stretch would hold more than ``STRETCH`` blocks, which bounds what one task holds.
+STRETCHES = 8
+STRETCH = 64
+LINKS = pa.schema([("id", pa.int64()), ("n_links", pa.int64()), ("root", pa.int64())])
 
 
 def unit_rows(values: np.ndarray, width: int) -> np.ndarray:
@@ -57,7 +65,7 @@ def _cells(axes: np.ndarray, epsilon: float):
     return cells
 
 
-def _blocks(axes: np.ndarray):
+def _blocks(axes: np.ndarray, kind: type):
     """Packs consecutive vectors into blocks with their bounding boxes."""
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,15 +73,15 @@ def _blocks(axes: np.ndarray):
         for batch in batches:
             for first in range(0, len(batch), BLOCK):
                 part = batch.slice(first, BLOCK)
-                units = unit_rows(part.column("vector").flatten().to_numpy(), len(axes))
-                place = units @ axes
+                values = part.column("vector").flatten().to_numpy()
+                place = unit_rows(values, len(axes)) @ axes
                 yield pa.RecordBatch.from_pydict({
                     "place": pa.array([(TaskContext.get().partitionId() << 32) + done]),
                     "low": [place.min(axis=0).tolist()],
                     "high": [place.max(axis=0).tolist()],
                     "ids": [part.column("id").to_numpy().tobytes()],
                     "copies": [part.column("copies").to_numpy().tobytes()],
-                    "units": [units.tobytes()],
+                    "vectors": [values.astype(kind).tobytes()],
                 })
                 done += 1
 
@@ -91,31 +99,51 @@ def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np
         left, right = rows, columns
 
 
-def _compare(width: int, least_cosine: float):
-    """Per vector with links in a pair of blocks: how many, and the smallest vector it reaches there."""
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                get = lambda name, kind: np.frombuffer(batch.column(name)[row].as_buffer(), kind)
-                a, b = (get(f"{side}_units", np.float64).reshape(-1, width) for side in "ab")
-                ids, copies = ([get(f"{side}_{name}", np.int64) for side in "ab"] for name in ("ids", "copies"))
-                linked = a @ b.T >= least_cosine
-                same = batch.column("a")[row] == batch.column("b")[row]
-                if same:
-                    np.fill_diagonal(linked, False)
-                rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-                if not len(rows):
-                    continue
-                linked = linked[np.ix_(rows, columns)]
-                roots = _forest(linked, ids[0][rows], ids[1][columns])
-                found = [(ids[0][rows], linked @ copies[1][columns], roots[0]), (ids[1][columns], copies[0][rows] @ linked, roots[1])]
-                for own, n, root in found[: 1 if same else 2]:
-                    yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(n), pa.array(root)], ["id", "n_links", "root"])
+def _links_between(a: tuple, b: tuple, least_cosine: float) -> Iterator[pa.Table]:
+    """Per vector with links between two blocks: how many, and the smallest vector it reaches there."""
+    (a_ids, a_copies, a_units), (b_ids, b_copies, b_units) = a, b
+    linked = a_units @ b_units.T >= least_cosine
+    if a is b:
+        np.fill_diagonal(linked, False)
+    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    if not len(rows):
+        return
+    linked = linked[np.ix_(rows, columns)]
+    roots = _forest(linked, a_ids[rows], b_ids[columns])
+    yield pa.table({"id": a_ids[rows], "n_links": linked @ b_copies[columns], "root": roots[0]})
+    if a is not b:
+        yield pa.table({"id": b_ids[columns], "n_links": a_copies[rows] @ linked, "root": roots[1]})
+
+
+def _total(links: list[pa.Table]) -> pa.Table:
+    """One row per vector and root."""
+    total = pa.concat_tables([LINKS.empty_table(), *links]).group_by(["id", "root"]).aggregate([("n_links", "sum")])
+    return total.rename_columns({"n_links_sum": "n_links"}).select(LINKS.names)
+
+
+def _compare(width: int, kind: type, least_cosine: float):
+    """The links of all pairs of blocks that were dealt out together."""
+
+    def compare(pairs: pa.Table, blocks: pa.Table) -> pa.Table:
+        held = {}
+        for row in range(len(blocks)):
+            get = lambda name, kind: np.frombuffer(blocks.column(name)[row].as_buffer(), kind)
+            held[blocks.column("number")[row].as_py()] = get("ids", np.int64), get("copies", np.int64), unit_rows(get("vectors", kind), width)
+        partners = {}
+        for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
+            partners.setdefault(a, []).append(b)
+        return _total([_total([t for b in others for t in _links_between(held[a], held[b], least_cosine)]) for a, others in partners.items()])
 
     return compare
 
 
+def _dealt_out(pairs: DataFrame, n: int) -> DataFrame:
+    """Pairs of ``n`` blocks with the two stretches of the sequence, ``one`` and ``two``, that they lie in."""
+    size = min(STRETCH, -(-n // STRETCHES))
+    stretch = lambda c: F.floor(F.col(c) / max(size, 1))
+    return pairs.select("a", "b", stretch("a").alias("one"), stretch("b").alias("two"))
+
+
 def _near_blocks(blocks: DataFrame, n: int, epsilon: float) -> DataFrame:
     """Pairs ``a`` <= ``b`` of block numbers whose bounding boxes lie within ``epsilon``."""
     level = 0
@@ -153,21 +181,28 @@ def _link_length(rows: DataFrame, width: int, least_cosine: float) -> DataFrame:
     sample = np.array([r.vector for r in rows.select("vector").limit(SAMPLE).collect()], np.float64)
     units = unit_rows(sample, width)
     axes = np.linalg.svd((units - units.mean(axis=0)).T @ (units - units.mean(axis=0)))[0][:, :AXES]
+    kind = np.float32 if rows.schema["vector"].dataType.elementType == FloatType() else np.float64
     placed = different.select("id", "copies", "vector").mapInArrow(
         _cells(axes, epsilon), f"id bigint, copies bigint, {rows.select('vector').schema.simpleString()[7:-1].replace(':', ' ', 1)}, cell array<int>"
     )
     order = [F.get("cell", F.lit(i)) for i in range(min(GRID_AXES, axes.shape[1]))]
     placed.repartitionByRange(*order).sortWithinPartitions(*order, "id").mapInArrow(
-        _blocks(axes), "place bigint, low array<double>, high array<double>, ids binary, copies binary, units binary"
+        _blocks(axes, kind), "place bigint, low array<double>, high array<double>, ids binary, copies binary, vectors binary"
     ).write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     numbers = blocks.select("place", "low", "high").withColumn("number", F.row_number().over(Window.orderBy("place")).cast("bigint") - 1)
     numbers.write.parquet(f"{folder}/boxes")
     numbers = spark.read.parquet(f"{folder}/boxes")
-    payload = blocks.select("place", "ids", "copies", "units").join(numbers.select("place", "number"), "place").drop("place")
-    pairs = _near_blocks(numbers, numbers.count(), epsilon)
-    joined = pairs.join(payload.toDF("a_ids", "a_copies", "a_units", "a"), "a").join(payload.toDF("b_ids", "b_copies", "b_units", "b"), "b")
-    joined.mapInArrow(_compare(width, least_cosine), "id bigint, n_links bigint, root bigint").write.parquet(f"{folder}/links")
+    payload = blocks.select("place", "ids", "copies", "vectors").join(numbers.select("place", "number"), "place").drop("place")
+    n = numbers.count()
+    _dealt_out(_near_blocks(numbers, n, epsilon), n).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    needed = pairs.select(F.col("one").alias("first"), F.col("two").alias("second"), F.explode(F.array("a", "b")).alias("number"))
+    sent = needed.distinct().join(payload, "number")
+    compared = pairs.groupBy("one", "two").cogroup(sent.groupBy("first", "second")).applyInArrow(
+        _compare(width, kind, least_cosine), "id bigint, n_links bigint, root bigint"
+    )
+    compared.write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
     labels = component_labels(links.select(F.col("id").alias("src"), F.col("root").alias("dst")))
