@@ -33,6 +33,18 @@ def test_repeats_are_compressed():
     assert len(grammar.symbols) + 2 * len(grammar.left) < len(ids) / 20
 
 
+def test_no_pair_occurs_twice_after_compression():
+    rng = np.random.default_rng(5)
+    ids = (rng.zipf(1.3, 300_000) % 5_000).astype(np.uint32)
+    ends = np.arange(500, len(ids) + 1, 500)
+    grammar, symbol_ends = compress(ids, ends, 5_000)
+    assert expand(grammar).tolist() == ids.tolist()
+    inner = np.setdiff1d(np.arange(len(grammar.symbols) - 1), symbol_ends - 1)
+    pairs, count = np.unique(np.stack((grammar.symbols[inner], grammar.symbols[inner + 1])), axis=1, return_counts=True)
+    # Only overlapping places, as in a run of three, may be left.
+    assert (pairs[0] == pairs[1])[count > 1].all()
+
+
 def test_file_holds_the_library_ids(spark, tmp_path):
     texts = odd_texts()
     rows = [(7 * i % 1009, t, 5) for i, t in enumerate(texts)]

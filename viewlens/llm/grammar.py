@@ -1,11 +1,13 @@
 """Re-Pair grammar compression of token ids, with random access.
 
-A sequence is compressed by replacing frequent neighbouring pairs with new symbols, again
-and again, until no pair is frequent any more (``least_count``).  Each round counts pairs in a
-hash table and replaces all frequent ones at once; where two would overlap, the more
-frequent one wins, and of two pairs in one slot one waits for a later round.  A new
-symbol's rule is its pair.  With the number of ids that each rule stands for, any range of the
-sequence is decoded without the rest.  Pairs never cross the end of a document.
+A sequence is compressed by replacing neighbouring pairs that occur more than once with new
+symbols, again and again, until every pair is unique.  Each round counts the pairs and replaces
+as many as do not overlap; where two would, the more frequent one wins and the other waits for
+a later round.  A new symbol's rule is its pair.  With the number of ids that each rule stands
+for, any range of the sequence is decoded without the rest.  Pairs never cross the end of a document.
+
+A replacement only makes pairs with its new symbol, so a pair that is unique once stays so.
+Rounds therefore look only at pairs that were repeated before and at those around replacements.
 """
 
 from __future__ import annotations
@@ -17,11 +19,6 @@ import numpy as np
 SLOT_BITS = 20
 
 
-def least_count(n: int) -> int:
-    """How often a pair of ``n`` symbols has to occur to be worth a rule."""
-    return max(8, n >> 12)
-
-
 class Grammar(NamedTuple):
     first: int  # the first symbol that is a rule; symbols below are ids
     left: np.ndarray
@@ -30,45 +27,64 @@ class Grammar(NamedTuple):
     symbols: np.ndarray
 
 
+def _maybe_repeated(at: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Leaves out pairs that are alone in their slot of a hash table, which saves sorting them."""
+    if len(at) < 1 << 16:
+        return at, pairs
+    slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    shared = np.bincount(slot, minlength=1 << SLOT_BITS)[slot] > 1
+    return at[shared], pairs[shared]
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, first: int) -> tuple[Grammar, np.ndarray]:
     """The grammar of ``ids``, and where documents end among its symbols.
 
     ``ends`` are the positions behind each document's last id; ``first`` is above all ids.
     """
-    symbols = ids.astype(np.uint64)
-    last = np.zeros(len(ids), bool)
+    n = len(ids)
+    # The symbol at each place, and the places of its neighbours; place n stands behind the last one.
+    symbols = np.append(ids, 0).astype(np.uint64)
+    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    last = np.zeros(n + 1, bool)
     last[ends[ends > 0] - 1] = True
-    left, right = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-    rules, turn, least = 0, 0x9E3779B97F4A7C15, least_count(len(ids))
-    pair_in, symbol_in = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.uint64)
-    while len(symbols) > 1:
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        slot = ((pairs * np.uint64(turn)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        turn = (turn + 0x1FC5D2E8B3A64D7A) % (1 << 64)  # other pairs share a slot in the next round
-        inner = np.flatnonzero(~last[:-1])
-        pair_in[slot[inner]] = pairs[inner]
-        inner = inner[pair_in[slot[inner]] == pairs[inner]]
-        count = np.bincount(slot[inner], minlength=1 << SLOT_BITS)
-        inner = inner[count[slot[inner]] >= least]
-        if not len(inner):
-            break
-        weight = np.zeros(len(pairs) + 2, np.int64)
-        weight[inner + 1] = (count[slot[inner]] << SLOT_BITS) | slot[inner]
+    last[n - 1 :] = True
+    kept, waits = np.ones(n, bool), np.zeros(n, bool)
+    weight = np.zeros(n + 1, np.int64)
+    left, right, rules = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], 0
+    at = np.flatnonzero(~last)  # where pairs begin that may be repeated
+    while len(at):
+        pairs = symbols[at] << np.uint64(32) | symbols[after[at]]
+        at, pairs = _maybe_repeated(at, pairs)
         # In a run of one pair, such as that of a repeated id, every second place may win.
-        first_in_run = np.concatenate(([True], weight[1:] != weight[:-1]))
-        place = np.arange(len(weight)) - np.maximum.accumulate(np.where(first_in_run, np.arange(len(weight)), 0))
-        weight[1:-1] = 2 * weight[1:-1] + (place[1:-1] % 2 == 0) * (weight[1:-1] > 0)
-        wins = inner[(weight[inner + 1] > weight[inner]) & (weight[inner + 1] > weight[inner + 2])]
-        used = np.flatnonzero(np.bincount(slot[wins], minlength=1 << SLOT_BITS))
-        left.append(pair_in[used] >> np.uint64(32))
-        right.append(pair_in[used] & np.uint64(0xFFFFFFFF))
-        symbol_in[used] = first + rules + np.arange(len(used))
-        symbols[wins] = symbol_in[slot[wins]]
-        last[wins] = last[wins + 1]
-        rules += len(used)
-        keep = np.ones(len(symbols), bool)
-        keep[wins + 1] = False
-        symbols, last = symbols[keep], last[keep]
+        new_run = np.ones(len(at), bool)
+        new_run[1:] = (pairs[1:] != pairs[:-1]) | (after[at[:-1]] != at[1:])
+        index = np.arange(len(at))
+        even = (index - np.maximum.accumulate(np.where(new_run, index, 0))) % 2 == 0
+        known, which = np.unique(pairs, return_inverse=True)
+        count = np.bincount(which[even], minlength=len(known))
+        repeated = count[which] > 1
+        at, which, even = at[repeated], which[repeated], even[repeated]
+        weight[at] = np.where(even, count[which] * len(known) + which + 1, 0)
+        wins = even & (weight[at] > weight[after[at]]) & (weight[at] > weight[before[at]])
+        weight[at] = 0
+        used = np.bincount(which[wins], minlength=len(known)) > 1
+        wins &= used[which]
+        left.append(known[used] >> np.uint64(32))
+        right.append(known[used] & np.uint64(0xFFFFFFFF))
+        place, gone = at[wins], after[at[wins]]
+        symbols[place] = (first + rules + np.cumsum(used) - 1)[which[wins]]
+        rules += int(used.sum())
+        kept[gone] = False
+        last[place] = last[gone]
+        after[place] = after[gone]
+        before[after[place]] = place
+        # The pairs around a replacement are new; others may still be repeated.
+        begins = np.concatenate((at[~wins], place, before[place]))
+        begins = begins[begins >= 0]
+        waits[begins[kept[begins] & ~last[begins]]] = True
+        at = np.flatnonzero(waits)
+        waits[at] = False
+    symbols = symbols[:n][kept]
     left, right = np.concatenate(left), np.concatenate(right)
     lengths = np.ones(rules, np.int64)
     done = 0

@@ -96,7 +96,8 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")
     )
-    return shards.join(parts, "part").withColumn("start", F.col("start") + F.col("base")).drop("base")
+    # One row for each task that wrote: small enough to send to all, so that the shards stay where they are.
+    return shards.join(F.broadcast(parts), "part").withColumn("start", F.col("start") + F.col("base")).drop("base")
 
 
 def _grammar(shard: dict) -> Grammar:
