@@ -2,7 +2,8 @@ import pytest
 
 from tests.oracle import assert_same
 from tests.test_components import plain as union_find
-from viewlens.operators.components import connected_components
+from viewlens.operators import components
+from viewlens.operators.components import component_labels, connected_components
 from viewlens.plans import palettes, reuse
 from viewlens.sources.tables import read_table
 
@@ -26,6 +27,16 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got["g"] == "g"
 
 
+def test_rounds_carry_numbers_instead_of_names(spark, monkeypatch):
+    passed = []
+    monkeypatch.setattr(components, "component_labels", lambda edges: passed.append(edges) or component_labels(edges))
+    edges = spark.createDataFrame([("a" * 500, "b" * 500), ("b" * 500, "c"), (None, "d"), ("e", "e")], "src string, dst string")
+    members = spark.createDataFrame([("c", "c"), ("a" * 500, "x"), ("e", "e"), ("alone", "z"), (None, "n")], "node string, label string")
+    got = {r.node: r.label for r in connected_components(edges, members).collect()}
+    assert got == {"a" * 500: "c", "b" * 500: "c", "c": "c", "e": "e", "alone": "z"}
+    assert [kind for _, kind in passed[0].dtypes] == ["bigint", "bigint"]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_chains_match_union_find(spark, request, which):
     tables = request.getfixturevalue(which)
