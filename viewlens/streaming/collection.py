@@ -2,15 +2,18 @@
 
 Sources are folders that receive new Parquet files as documents arrive; Spark's file
 source takes each file once and records its progress in the checkpoint.  Results that
-are revised as data arrives (first copies, running totals, window counts) are merged
-into a standing table, one version for each micro-batch: the rows of the batch replace
-those with the same key.  A batch that is replayed after a restart writes its version
-again from the one before it, so output is neither lost nor repeated, and readers
-only ever read one version.
+are revised as data arrives (first copies, running totals, window counts) go to a
+standing table.  Each micro-batch writes the rows it revises to a folder of its own, and
+the end of a run merges these folders into the table at once: they replace the rows with
+the same key.  A batch that is replayed after a restart writes its folder again, so output
+is neither lost nor repeated, and readers only ever read one version.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,26 +39,59 @@ def document_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return file_stream(spark, path, VIDEO_DOC_DDL, max_files_per_trigger)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in no more partitions than the cluster has cores.
+
+    Each micro-batch opens and saves every partition of the state, however few rows it holds.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def run_batches(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Pass each micro-batch of a stream to ``handle``, up to the end of its input."""
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    with state_partitions(rows.sparkSession):
+        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
 def run_merged(rows: DataFrame, keys: list[str], output: str, checkpoint: str) -> None:
-    """Run a stream of revised rows to the end of its input, merging each batch into a standing table."""
-    table = StandingTable(rows.sparkSession, output)
+    """Run a stream of revised rows to the end of its input and merge them into a standing table."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        known = table.read(before=batch_id)
-        if known is not None:
-            payload = [c for c in batch.columns if c not in keys]
-            both = known.withColumn("revision", F.lit(0)).unionByName(batch.withColumn("revision", F.lit(1)))
-            batch = latest_per_key(both, keys=keys, order=["revision"], payload=payload).select(batch.columns)
-        table.replace(batch, batch_id)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/revised/version={batch_id}")
 
-    rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge).trigger(
-        availableNow=True
-    ).start().awaitTermination()
+    run_batches(rows, keep, checkpoint)
+    merge_revised(rows.sparkSession, keys, output)
+
+
+def merge_revised(spark: SparkSession, keys: list[str], output: str) -> None:
+    """Merge the batches that the standing table does not have yet: per key, the row of the newest batch stays."""
+    table, revised = StandingTable(spark, f"{output}/merged"), StandingTable(spark, f"{output}/revised")
+    merged = max(table.versions(), default=-1)
+    batches = [v for v in revised.versions() if v > merged]
+    if not batches:
+        return
+    # Read below their common folder, the rows have the batch as column ``version``.
+    rows = spark.read.option("basePath", revised.path).parquet(*[f"{revised.path}/version={v}" for v in batches])
+    columns = [c for c in rows.columns if c != "version"]
+    known = table.read()
+    if known is not None:
+        rows = known.withColumn("version", F.lit(merged)).unionByName(rows)
+    payload = [c for c in columns if c not in keys]
+    table.replace(latest_per_key(rows, keys=keys, order=["version"], payload=payload).select(columns), batches[-1])
 
 
 def merged_rows(spark: SparkSession, output: str) -> DataFrame:
     """The current rows of a table written by ``run_merged``."""
-    rows = StandingTable(spark, output).read()
+    rows = StandingTable(spark, f"{output}/merged").read()
     if rows is None:
         raise FileNotFoundError(f"no stream output yet under {output}")
     return rows
@@ -119,26 +155,35 @@ def channel_totals(per_video: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- late rows
 
-def hourly_documents(docs: DataFrame, watermark: str | None) -> DataFrame:
-    """Documents per hour of ``fetched_at``; with a watermark, those that arrive too late are left out."""
-    timed = docs.where(F.col("fetched_at").isNotNull())
-    timed = timed.withWatermark("fetched_at", watermark) if watermark else timed
+def hourly_documents(docs: DataFrame, watermark: str) -> DataFrame:
+    """Documents per hour of ``fetched_at``, without those that arrive later than the watermark allows."""
+    timed = docs.where(F.col("fetched_at").isNotNull()).withWatermark("fetched_at", watermark)
     return timed.groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(F.count("*").alias("n_documents")).select(
         F.col("w.start").alias("window_start"), "n_documents"
     )
 
 
+def count_arrivals(docs: DataFrame, output: str, checkpoint: str) -> None:
+    """Run a stream to the end of its input and write how many documents with a fetch time each batch has."""
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.agg(F.count("fetched_at").alias("n_documents"))
+        counted.write.mode("overwrite").parquet(f"{output}/version={batch_id}")
+
+    run_batches(docs, count, checkpoint)
+
+
 def late_row_report(docs: DataFrame, output: str, checkpoint: str, watermark: str = "1 hour") -> DataFrame:
     """One row: documents that arrived, that were dropped as too late, that were counted, and the windows.
 
-    What was dropped is what arrived without being counted, by two standing tables: it
+    What was dropped is what arrived without being counted, by the tables of two streams: it
     covers all batches since the first, restarts included.
     """
     spark = docs.sparkSession
-    for name, limit in (("arrived", None), ("counted", watermark)):
-        run_merged(hourly_documents(docs, limit), ["window_start"], f"{output}/{name}", f"{checkpoint}/{name}")
+    count_arrivals(docs, f"{output}/arrived", f"{checkpoint}/arrived")
+    run_merged(hourly_documents(docs, watermark), ["window_start"], f"{output}/counted", f"{checkpoint}/counted")
     total = F.coalesce(F.sum("n_documents"), F.lit(0))
-    arrived = merged_rows(spark, f"{output}/arrived").agg(total.alias("n_input"))
+    arrived = spark.read.parquet(f"{output}/arrived").agg(total.alias("n_input"))
     counted = merged_rows(spark, f"{output}/counted").agg(total.alias("n_aggregated"), F.count("*").alias("n_windows"))
     return arrived.join(counted).select(
         "n_input", (F.col("n_input") - F.col("n_aggregated")).alias("n_dropped_late"), "n_aggregated", "n_windows"
