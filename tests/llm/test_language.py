@@ -1,8 +1,14 @@
 """Held-out accuracy of language identification, and the rows without a language."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
+
+from viewlens.llm import language
 from viewlens.llm.language import document_languages, identify, train
+from viewlens.llm.text import slices
 
 SYLLABLES = {"x1": ["ka", "to", "mi", "ru"], "x2": ["stra", "gen", "ßu", "ich"], "x3": ["eau", "où", "pré", "lle"]}
 
@@ -38,3 +44,14 @@ def test_without_labels_everything_is_unknown(spark):
     model = train(docs)
     rows = identify(docs, model).collect()
     assert model is None and [(r.row.score, r.lang_pred, r.accepted) for r in rows] == [(7, "und", False)] * 2
+
+
+def test_reading_many_texts_takes_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": ["some words " * 100] * 3000})
+    scores = np.zeros((language.BUCKETS, 8), np.float32)
+    tracemalloc.start()
+    for part in slices([batch], limit=language.SLICE_BYTES):
+        language.logits(part.data, part.offsets, scores)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20

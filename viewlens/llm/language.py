@@ -36,6 +36,8 @@ WIDTH = 16
 UNKNOWN = "und"
 #: About so many rows of each language are trained on, however rare it is.
 LEAST_ROWS = 50
+#: Texts are read in slices of this size: every byte takes three n-grams with a number per language each.
+SLICE_BYTES = 1 << 18
 
 #: ASCII letters in lower case, all other ASCII as blanks, further bytes as they are.
 _FOLDED = np.arange(256, dtype=np.uint8)
@@ -172,7 +174,7 @@ def identify(docs: DataFrame, model: Model | None, keep: list[str] | None = None
     table = docs.select(has_letter(F.col("text")).alias("text has a letter"), *[F.col(f"`{c}`") for c in dict.fromkeys([*keep, "text"])])
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in tx.slices(batches):
+        for part in tx.slices(batches, limit=SLICE_BYTES):
             readable = part.rows.column(0).to_numpy(zero_copy_only=False)
             if model is None:
                 names, best = np.full(len(readable), UNKNOWN, object), np.zeros(len(readable))
